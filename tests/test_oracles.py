@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same
 from conftest import sample_dirs
-from threadhouse.plans import reports, star
+from threadhouse.plans import activity, quality, reports, star
 
 CASES = {
     "submission_fact": (star.submission_fact_job, star.SUBMISSION_FACT_SQL),
@@ -30,6 +30,31 @@ CASES = {
         reports.write_clustered_by_community_job, reports.WRITE_CLUSTERED_BY_COMMUNITY_SQL),
     "rank_communities": (reports.rank_communities_job, reports.RANK_COMMUNITIES_SQL),
     "top_communities_per_month": (reports.top_communities_per_month_job, reports.TOP_COMMUNITIES_PER_MONTH_SQL),
+    "active_authors_trend": (activity.active_authors_trend_job, activity.ACTIVE_AUTHORS_TREND_SQL),
+    "trending_communities": (activity.trending_communities_job, activity.TRENDING_COMMUNITIES_SQL),
+    "community_monthly_stats": (activity.community_monthly_stats_job, activity.COMMUNITY_MONTHLY_STATS_SQL),
+    "hourly_comment_activity": (activity.hourly_comment_activity_job, activity.HOURLY_COMMENT_ACTIVITY_SQL),
+    "weekday_hour_density": (activity.weekday_hour_density_job, activity.WEEKDAY_HOUR_DENSITY_SQL),
+    "monthly_score_density": (activity.monthly_score_density_job, activity.MONTHLY_SCORE_DENSITY_SQL),
+    "deleted_content_share": (activity.deleted_content_share_job, activity.DELETED_CONTENT_SHARE_SQL),
+    "text_length_audit": (activity.text_length_audit_job, activity.TEXT_LENGTH_AUDIT_SQL),
+    "community_name_history": (activity.community_name_history_job, activity.COMMUNITY_NAME_HISTORY_SQL),
+    "author_activity_summary": (activity.author_activity_summary_job, activity.AUTHOR_ACTIVITY_SUMMARY_SQL),
+    "author_community_affinity": (activity.author_community_affinity_job, activity.AUTHOR_COMMUNITY_AFFINITY_SQL),
+    "new_authors_per_month": (activity.new_authors_per_month_job, activity.NEW_AUTHORS_PER_MONTH_SQL),
+    "author_retention_cohorts": (activity.author_retention_cohorts_job, activity.AUTHOR_RETENTION_COHORTS_SQL),
+    "top_commenters_per_month": (activity.top_commenters_per_month_job, activity.TOP_COMMENTERS_PER_MONTH_SQL),
+    "posters_who_comment": (activity.posters_who_comment_job, activity.POSTERS_WHO_COMMENT_SQL),
+    "dump_profile": (quality.dump_profile_job, quality.DUMP_PROFILE_SQL),
+    "duplicate_records": (quality.duplicate_records_job, quality.DUPLICATE_RECORDS_SQL),
+    "latest_post_versions": (quality.latest_post_versions_job, quality.LATEST_POST_VERSIONS_SQL),
+    "late_arrival_matrix": (quality.late_arrival_matrix_job, quality.LATE_ARRIVAL_MATRIX_SQL),
+    "retrieval_lag_by_dump": (quality.retrieval_lag_by_dump_job, quality.RETRIEVAL_LAG_BY_DUMP_SQL),
+    "validate_records": (quality.validate_records_job, quality.VALIDATE_RECORDS_SQL),
+    "orphan_comments": (quality.orphan_comments_job, quality.ORPHAN_COMMENTS_SQL),
+    "comment_count_audit": (quality.comment_count_audit_job, quality.COMMENT_COUNT_AUDIT_SQL),
+    "top_threads_per_community": (quality.top_threads_per_community_job, quality.TOP_THREADS_PER_COMMUNITY_SQL),
+    "community_snapshot_audit": (quality.community_snapshot_audit_job, quality.COMMUNITY_SNAPSHOT_AUDIT_SQL),
 }
 
 ORDERED = {
