@@ -20,8 +20,8 @@ def limit_text_length(df: DataFrame, col: str, max_len: int = DEFAULT_MAX_TEXT_L
     return df.where(F.col(col).isNotNull() & (char_length(col) <= F.lit(max_len)))
 
 
-def project_submissions(posts: DataFrame) -> DataFrame:
-    """Raw post records to the submission fact shape.
+def project_submissions(posts: DataFrame, *extra) -> DataFrame:
+    """Raw post records to the submission fact shape (plus any ``extra`` columns).
 
     ``time`` is the creation time as a timestamp, ``author_id`` is derived from
     the author name in place (no join needed: the id is a function of the name).
@@ -33,11 +33,12 @@ def project_submissions(posts: DataFrame) -> DataFrame:
         F.col("score").cast("bigint").alias("score"),
         F.col("subreddit_id"),
         author_id("author").alias("author_id"),
+        *extra,
     )
 
 
-def project_comments(comments: DataFrame) -> DataFrame:
-    """Raw comment records to the comment fact shape."""
+def project_comments(comments: DataFrame, *extra) -> DataFrame:
+    """Raw comment records to the comment fact shape (plus any ``extra`` columns)."""
     return comments.select(
         epoch_to_time("created_utc").alias("time"),
         F.col("link_id").alias("submission_id"),
@@ -46,6 +47,7 @@ def project_comments(comments: DataFrame) -> DataFrame:
         F.col("score").cast("bigint").alias("score"),
         F.col("subreddit_id"),
         author_id("author").alias("author_id"),
+        *extra,
     )
 
 
