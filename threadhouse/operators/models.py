@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from ..functions import char_length, hour_of_day, is_kept_author, weekday
 from .quality import latest_versions
+from ..workers import ship_by_value
 
 SCORE_THRESHOLD = 10
 SPLIT_EPOCH = 1546300800  # 2019-01-01T00:00:00Z: train before, score from here on
@@ -145,3 +146,6 @@ def topic_clusters(posts: DataFrame, comments: DataFrame, k: int | None = None,
     out = model.transform(docs).select("subreddit_id", F.col("cluster").cast("int").alias("cluster"))
     terms.unpersist()
     return out
+
+
+ship_by_value(__name__)

@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
+from ..workers import ship_by_value
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
@@ -89,3 +90,6 @@ def heavy_hitters(df: DataFrame, col: str, share: float, k: int = HEAVY_COUNTERS
     return merged.select(
         F.col("item"), (F.col("total") - F.lit(cut)).alias("approx")
     ).where(F.col("approx") > F.lit(share * n - slack))
+
+
+ship_by_value(__name__)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from . import common
+from ..workers import ship_by_value
 
 _STATE = StructType([StructField("emitted", BooleanType(), False)])
 
@@ -56,3 +57,6 @@ def run_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str)
 
     common.run_to_end(first_arrivals(stream), checkpoint, handler, output_mode="append")
     return common.read_batches(spark, out, schema).drop(common.BATCH_COLUMN)
+
+
+ship_by_value(__name__)
