@@ -17,6 +17,8 @@ from ..functions.records import POST_PREFIX
 from ..session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
+# Label propagation always converges; this only guards against a runaway loop.
+MAX_LABEL_ROUNDS = 10_000
 
 
 def first_rows(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -145,7 +147,7 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    for _ in range(MAX_LABEL_ROUNDS):
         incoming = und.join(labels.withColumnRenamed("v", "src"), on="src").groupBy(
             F.col("dst").alias("v")).agg(F.min("label").alias("n_label"))
         step = labels.join(incoming, on="v", how="left").select(
@@ -158,8 +160,8 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             F.col("label") != F.col("old")).count()
         labels = short
         if changed == 0:
-            break
-    return labels
+            return labels
+    raise RuntimeError("connected components did not converge")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
