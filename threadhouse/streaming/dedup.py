@@ -24,20 +24,30 @@ from ..workers import ship_by_value
 _STATE = StructType([StructField("emitted", BooleanType(), False)])
 
 
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    rows = pd.concat(list(frames), ignore_index=True)
+def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
     # Earliest dump, then earliest retrieval (NULL last); remaining columns only
     # break ties between differing copies so that the choice is repeatable.
     rest = [c for c in rows.columns if c not in ("dump_file", "retrieved_on")]
     order = rows.assign(__missing=rows["retrieved_on"].isna()).sort_values(
         ["dump_file", "__missing", "retrieved_on", *rest], kind="stable", na_position="last"
     )
+    return order.drop(columns=["__missing"]).head(1)
+
+
+def _first_arrival(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    # A name may arrive with very many copies: fold chunk by chunk, keeping
+    # only the best row so far, so memory stays within one Arrow batch.
+    best = None
+    for chunk in frames:
+        best = _earliest(chunk if best is None else pd.concat([best, chunk], ignore_index=True))
+    if best is None:
+        return
     state.update((True,))
-    yield order.drop(columns=["__missing"]).head(1)
+    yield best
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
