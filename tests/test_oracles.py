@@ -24,6 +24,8 @@ CASES = {
     "upsert_authors": (star.upsert_authors_job, star.UPSERT_AUTHORS_SQL),
     "score_density": (reports.score_density_job, reports.SCORE_DENSITY_SQL),
     "score_density_exact": (reports.score_density_exact_job, reports.SCORE_DENSITY_EXACT_SQL),
+    "score_density_latest": (reports.score_density_latest_job, reports.SCORE_DENSITY_LATEST_SQL),
+    "comment_fact_latest": (star.comment_fact_latest_job, star.COMMENT_FACT_LATEST_SQL),
     "best_posting_hour": (reports.best_posting_hour_job, reports.BEST_POSTING_HOUR_SQL),
     "active_subreddit": (reports.active_subreddit_job, reports.ACTIVE_SUBREDDIT_SQL),
     "write_clustered_by_community": (

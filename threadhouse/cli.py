@@ -27,6 +27,7 @@ JOBS = {
     "drop_deleted_authors": star.drop_deleted_authors_job,
     "limit_text_length": star.limit_text_length_job,
     "submission_hours": star.submission_hours_job,
+    "comment_fact_latest": star.comment_fact_latest_job,
     "epoch_to_text": star.epoch_to_text_job,
     "distinct_snapshot_communities": star.distinct_snapshot_communities_job,
     "delete_matching_communities": star.delete_matching_communities_job,
@@ -34,6 +35,7 @@ JOBS = {
     "upsert_authors": star.upsert_authors_job,
     "score_density": reports.score_density_job,
     "score_density_exact": reports.score_density_exact_job,
+    "score_density_latest": reports.score_density_latest_job,
     "best_posting_hour": reports.best_posting_hour_job,
     "active_subreddit": reports.active_subreddit_job,
     "write_clustered_by_community": reports.write_clustered_by_community_job,

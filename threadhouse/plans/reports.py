@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cleaning, dimensions, reports
+from ..operators.quality import latest_versions
 from ..session import new_run_dir, use_utc
 from ..sinks.files import materialize, materialize_clustered
 from ..sources.tables import read_comments, read_posts
@@ -195,3 +196,44 @@ ranked AS (
   FROM monthly)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+
+# --- reports over the latest version of each record ------------------------
+
+
+def score_density_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report 1 with each post counted once, at its latest version.
+
+    Dumps re-emit posts with updated scores; the plain report counts every
+    copy. Here each post name contributes its row with the greatest
+    ``retrieved_on`` (then the greatest dump file), with the same dimension,
+    matching and truncation as report 1.
+    """
+    use_utc(spark)
+    posts = read_posts(spark, data_dir, ["name", "dump_file", "author", "created_utc", "retrieved_on", "score",
+                                         "subreddit_id"])
+    latest = latest_versions(posts)
+    return reports.score_density(cleaning.submission_hours(latest), _dimension(spark, data_dir))
+
+
+SCORE_DENSITY_LATEST_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY retrieved_on DESC NULLS LAST, dump_file DESC,
+             author DESC NULLS LAST, created_utc DESC NULLS LAST, score DESC NULLS LAST,
+             subreddit_id DESC NULLS LAST) AS rn
+    FROM (SELECT name, dump_file, author, created_utc, retrieved_on, score, subreddit_id FROM post_records))
+  WHERE rn = 1),
+kept_posts AS (SELECT * FROM latest WHERE author IS NOT NULL AND author <> '[deleted]'),
+dim AS (
+  SELECT DISTINCT subreddit, subreddit_id FROM (
+    SELECT subreddit, subreddit_id FROM post_records WHERE author IS NOT NULL AND author <> '[deleted]'
+    UNION ALL
+    SELECT subreddit, subreddit_id FROM comment_records WHERE author IS NOT NULL AND author <> '[deleted]')),
+hours AS (
+  SELECT CAST(hour(make_timestamp(created_utc * 1000000)) AS INTEGER) AS hour, score, subreddit_id
+  FROM kept_posts)
+SELECT h.hour, CAST(sum(h.score) // count(*) AS BIGINT) AS score_density, d.subreddit_id, d.subreddit
+FROM hours h LEFT JOIN dim d ON h.subreddit_id = d.subreddit_id
+GROUP BY d.subreddit_id, d.subreddit, h.hour
+"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import epoch_to_time
 from ..operators import cleaning, dimensions
+from ..operators.quality import latest_versions
 from ..session import use_utc
 from ..sources.tables import POST_COLUMNS, read_comments, read_posts, read_snapshot
 
@@ -257,3 +258,34 @@ SELECT * FROM target WHERE author_id NOT IN (SELECT author_id FROM delta)
 UNION ALL
 SELECT * FROM delta
 """
+
+
+def comment_fact_latest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comment facts with each comment once, from its latest version.
+
+    Dumps re-emit comments with updated scores; here each comment name keeps
+    its row with the greatest ``retrieved_on`` (NULL lowest, then the greatest
+    dump file) before the kept-author filter and the fact projection.
+    """
+    use_utc(spark)
+    comments = read_comments(
+        spark, data_dir,
+        ["name", "dump_file", "author", "created_utc", "retrieved_on", "link_id", "parent_id", "score",
+         "subreddit_id"])
+    return cleaning.comment_fact(latest_versions(comments))
+
+
+COMMENT_FACT_LATEST_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY name ORDER BY retrieved_on DESC NULLS LAST, dump_file DESC,
+             author DESC NULLS LAST, created_utc DESC NULLS LAST, link_id DESC NULLS LAST,
+             parent_id DESC NULLS LAST, score DESC NULLS LAST, subreddit_id DESC NULLS LAST) AS rn
+    FROM (SELECT name, dump_file, author, created_utc, retrieved_on, link_id, parent_id, score, subreddit_id
+          FROM comment_records))
+  WHERE rn = 1)
+SELECT make_timestamp(created_utc * 1000000) AS time, link_id AS submission_id,
+       name AS comment_id, parent_id, score, subreddit_id, 't2_' || author AS author_id
+FROM latest
+WHERE author IS NOT NULL AND author <> '[deleted]'
+"""
