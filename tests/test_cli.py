@@ -17,3 +17,19 @@ def test_run_writes_parquet(spark, data_root, tmp_path):
     out = str(tmp_path / "density")
     assert cli.main(["run", "score_density", os.path.join(data_root, "sf0.001"), out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cluster_settings_keep_explicit_values(spark):
+    from threadhouse.session import CLUSTER_SETTINGS, apply_cluster_settings
+
+    saved = {k: spark.conf.get(k, None) for k in CLUSTER_SETTINGS}
+    try:
+        apply_cluster_settings(spark)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == saved["spark.sql.shuffle.partitions"]
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "512m"
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -112,7 +112,10 @@ def main(argv=None) -> int:
         return 0
     from pyspark.sql import SparkSession
 
+    from .session import apply_cluster_settings
+
     spark = SparkSession.builder.appName(f"threadhouse-{args.command}").getOrCreate()
+    apply_cluster_settings(spark)
     if args.command == "run":
         JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     elif args.command == "load-month":

@@ -10,6 +10,35 @@ from pyspark.sql import SparkSession
 # Optional setting naming the folder that holds saved warehouse tables.
 WAREHOUSE_CONF = "threadhouse.warehouse.dir"
 
+# Settings the jobs are designed for on a large cluster. Adaptive execution
+# coalesces small shuffle partitions, splits skewed join partitions (a hot
+# community, author or post) and turns joins into broadcasts only after
+# measuring the smaller side. Scans are split into large Parquet chunks;
+# streaming state (every group is kept: no watermark) lives in RocksDB.
+CLUSTER_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_settings(spark: SparkSession) -> None:
+    """Set each of ``CLUSTER_SETTINGS`` the application did not set itself.
+
+    Values given through spark-submit, spark-defaults or the session builder
+    are kept; all of these are runtime SQL settings.
+    """
+    explicit = spark.sparkContext.getConf()
+    for key, value in CLUSTER_SETTINGS.items():
+        if not explicit.contains(key):
+            spark.conf.set(key, value)
+
 
 def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone: every time in the archives is UTC."""
