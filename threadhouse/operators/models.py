@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import char_length, hour_of_day, is_kept_author, weekday
+from ..session import ensure_checkpoint_dir
 from .quality import latest_versions
 from ..workers import ship_by_value
 
@@ -72,7 +73,8 @@ def post_score_model(posts: DataFrame, reg: float = 0.5, smoothing: float = 2.0)
     one-hot terms whose weights the L2 penalty keeps small unless the data
     supports them.
     """
-    examples = score_examples(posts).persist()
+    ensure_checkpoint_dir(posts.sparkSession)
+    examples = score_examples(posts).checkpoint(eager=True)
     train = examples.where(F.col("created_utc") < F.lit(SPLIT_EPOCH))
     test = examples.where((F.col("created_utc") >= F.lit(SPLIT_EPOCH)) & (F.col("created_utc") < F.lit(END_EPOCH)))
     prior = train.agg(F.avg("label")).first()[0]
