@@ -115,3 +115,21 @@ class IncrementalLoader:
     def community_table(self) -> DataFrame:
         """The community dimension as users see it: distinct (subreddit, subreddit_id) rows."""
         return self.communities().select("subreddit", "subreddit_id").distinct()
+
+
+def incremental_load(spark: SparkSession, posts_landing: str, comments_landing: str, warehouse_root: str,
+                     schema: StructType, snapshot: DataFrame | None = None,
+                     max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load every dump file not yet loaded into ``warehouse_root`` and return its community table.
+
+    ``schema`` declares the record columns the files hold (at least
+    ``RECORD_COLUMNS``). On the first run the community dimension starts from
+    ``snapshot`` when given. The warehouse's own checkpoint remembers loaded
+    files, so calling this again after new files land loads only those.
+    """
+    loader = IncrementalLoader(spark, warehouse_root)
+    if snapshot is not None:
+        loader.start_from(snapshot)
+    stream = record_stream(spark, posts_landing, comments_landing, schema, max_files_per_trigger)
+    loader.run(stream)
+    return loader.community_table()
