@@ -100,6 +100,11 @@ def label_monthly(monthly: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def active_subreddit(monthly: DataFrame, subreddit: DataFrame) -> DataFrame:
+    """Report 2 from monthly counts and a community dimension (see ``label_monthly``)."""
+    return label_monthly(monthly, subreddit)
+
+
 def _month_order():
     return Window.partitionBy("date").orderBy(
         F.desc("unique_authors"), F.asc_nulls_last("subreddit_id")
