@@ -19,7 +19,9 @@ def test_threads_match_sql(spark, name, data_dir):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
-def test_depth_handles_loops_and_dead_ends(spark):
+@pytest.mark.parametrize("broadcast_bound", [0, 500_000])
+def test_depth_handles_loops_and_dead_ends(spark, monkeypatch, broadcast_bound):
+    monkeypatch.setattr(threads, "BROADCAST_ACTIVE", broadcast_bound)
     # Made-up reply tree: a chain of 9 under post t3_p, a two-comment loop,
     # a reply to an unknown id, and a reply whose chain reaches another post.
     rows = [("t1_0", "t3_p", "t3_p")]

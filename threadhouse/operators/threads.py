@@ -17,6 +17,9 @@ from ..functions.records import POST_PREFIX
 from ..session import ensure_checkpoint_dir
 
 MAX_ROUNDS = 64
+# Unresolved comments up to this count (counted every round) are broadcast,
+# so the full state is streamed past them instead of being shuffled.
+BROADCAST_ACTIVE = 500_000
 # Label propagation always converges; this only guards against a runaway loop.
 MAX_LABEL_ROUNDS = 10_000
 
@@ -85,7 +88,14 @@ def thread_depth(comments: DataFrame) -> DataFrame:
             F.col("name").alias("b_name"), F.col("status").alias("b_status"), F.col("ptr").alias("b_ptr"),
             F.col("dist").alias("b_dist"), F.col("depth").alias("b_depth"), F.col("root_id").alias("b_root"),
         )
-        joined = a.join(b, F.col("a.ptr") == F.col("b_name"), "left")
+        if active <= BROADCAST_ACTIVE:
+            # Each pointer names at most one state row (names are unique), so
+            # an inner join plus the unmatched rest equals the outer join.
+            matched = b.join(F.broadcast(a), F.col("a.ptr") == F.col("b_name"), "inner")
+            unmatched = a.join(matched.select("name"), on="name", how="left_anti")
+            joined = matched.unionByName(unmatched, allowMissingColumns=True)
+        else:
+            joined = a.join(b, F.col("a.ptr") == F.col("b_name"), "left")
         b_status = F.col("b_status")
         stepped = joined.select(
             "name",
