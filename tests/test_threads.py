@@ -96,3 +96,15 @@ def test_rank_matches_power_iteration(spark, data_dir):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v in nodes:
         assert got[v] == pytest.approx(r[idx[v]], rel=1e-6, abs=1e-12)
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up graph: a 40-vertex chain whose least name is at the far end,
+    # plus a separate pair and a vertex without edges.
+    names = [f"v{i:02d}" for i in range(40, 0, -1)]
+    edges = [(names[i], names[i + 1]) for i in range(len(names) - 1)] + [("x1", "x2")]
+    vertices = spark.createDataFrame([(n,) for n in names + ["x1", "x2", "z"]], "v string")
+    e = spark.createDataFrame(edges, "src string, dst string")
+    got = {r.v: r.label for r in threads.connected_components(vertices, e).collect()}
+    assert all(got[n] == "v01" for n in names)
+    assert got["x1"] == got["x2"] == "x1" and got["z"] == "z"

@@ -145,32 +145,44 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Least vertex name of each vertex's connected component.
 
     ``vertices`` has column ``v``; ``edges`` has ``src`` and ``dst`` (treated
-    as undirected). Min-label propagation with shortcutting: each round a
-    vertex takes the least label among itself and its neighbours, then the
-    label of its label. Labels only decrease and stay inside the component, so
-    the loop ends when no label changes. Aggregations are by vertex with a
-    partial step, so a vertex with a very large number of neighbours is
-    reduced on each task before the shuffle.
+    as undirected). Min-label propagation from a frontier: each round only the
+    vertices whose label dropped in the previous round send it along their
+    edges; a vertex that receives a smaller label takes it, and shortcuts to
+    the label its new label carries. Labels only decrease and stay inside the
+    component, so the loop ends when a round changes nothing. The frontier is
+    counted every round and broadcast to the edge scan when it is small;
+    aggregations by vertex have a partial step, so a vertex with very many
+    neighbours is reduced on each task before the shuffle.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
     labels = vertices.select("v", F.col("v").alias("label")).checkpoint(eager=True)
+    changed = labels
+    size = labels.count()
     for _ in range(MAX_LABEL_ROUNDS):
-        incoming = und.join(labels.withColumnRenamed("v", "src"), on="src").groupBy(
-            F.col("dst").alias("v")).agg(F.min("label").alias("n_label"))
-        step = labels.join(incoming, on="v", how="left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("n_label"), F.col("label"))).alias("label"))
-        hop = step.select(F.col("v").alias("label"), F.col("label").alias("label_of_label"))
-        short = step.join(hop, on="label", how="left").select(
-            "v", F.least(F.col("label"), F.coalesce(F.col("label_of_label"), F.col("label"))).alias("label"))
-        short = short.checkpoint(eager=True)
-        changed = short.join(labels.withColumnRenamed("label", "old"), on="v").where(
-            F.col("label") != F.col("old")).count()
-        labels = short
-        if changed == 0:
+        if size == 0:
             return labels
+        sent = changed.select(F.col("v").alias("src"), F.col("label").alias("sent"))
+        if size <= BROADCAST_ACTIVE:
+            sent = F.broadcast(sent)
+        incoming = und.join(sent, on="src").groupBy(F.col("dst").alias("v")).agg(F.min("sent").alias("sent"))
+        improved = incoming.join(labels, on="v").where(F.col("sent") < F.col("label")).select(
+            "v", F.col("sent").alias("label"))
+        # Shortcut: a vertex also takes the label its new label currently has.
+        carried = labels.select(F.col("v").alias("label"), F.col("label").alias("carried"))
+        improved = improved.join(carried, on="label", how="left").select(
+            "v", F.least(F.col("label"), F.coalesce(F.col("carried"), F.col("label"))).alias("label"))
+        changed = improved.checkpoint(eager=True)
+        size = changed.count()
+        if size == 0:
+            return labels
+        updates = changed.select("v", F.col("label").alias("new_label"))
+        if size <= BROADCAST_ACTIVE:
+            updates = F.broadcast(updates)
+        labels = labels.join(updates, on="v", how="left").select(
+            "v", F.coalesce(F.col("new_label"), F.col("label")).alias("label")).checkpoint(eager=True)
     raise RuntimeError("connected components did not converge")
 
 
