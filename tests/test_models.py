@@ -58,3 +58,57 @@ def test_topic_clusters_cover_every_community(spark, data_dir):
     assert got.select("subreddit_id").distinct().count() == got.count()
     assert got.count() <= ids.count()
     assert got.where("cluster IS NULL").count() == 0
+
+
+def _brute_force(affinity, clusters, k):
+    """Score every unvisited community of every cluster an author touches."""
+    import math
+
+    popularity, weight, visited = {}, {}, set()
+    for a, c, n in affinity:
+        popularity[c] = popularity.get(c, 0) + 1
+        visited.add((a, c))
+        weight[(a, clusters[c])] = weight.get((a, clusters[c]), 0) + n
+    out = {}
+    for a in {a for a, _, _ in affinity}:
+        scores = []
+        for c, cl in clusters.items():
+            if (a, c) in visited or (a, cl) not in weight:
+                continue
+            scores.append((-(math.log1p(weight[(a, cl)]) * math.log1p(popularity[c])), c))
+        out[a] = [c for _, c in sorted(scores)[:k]]
+    return out
+
+
+def test_recommendations_match_brute_force(spark):
+    from threadhouse.operators import recommend
+
+    # Made-up activity: two audiences, a busy account active everywhere, and
+    # authors with no unvisited community left in their clusters.
+    rows = []
+    for i in range(12):
+        rows += [(f"cook{i}", f"t5_c{j}", 1 + (i + j) % 3) for j in range(6) if (i + j) % 4]
+        rows += [(f"car{i}", f"t5_e{j}", 1 + (i * j) % 2) for j in range(5) if (i + 2 * j) % 3]
+    rows += [("bot", f"t5_c{j}", 9) for j in range(6)] + [("bot", f"t5_e{j}", 9) for j in range(5)]
+    affinity = spark.createDataFrame(rows, "author string, subreddit_id string, comments long")
+    clusters = recommend.audience_clusters(affinity, k=2)
+    cluster_of = {r.subreddit_id: r.cluster for r in clusters.collect()}
+    got = {}
+    for r in recommend.recommend_communities(affinity, clusters, k=3).orderBy("author", "rank").collect():
+        got.setdefault(r.author, []).append(r.subreddit_id)
+    want = {a: cs for a, cs in _brute_force(rows, cluster_of, 3).items() if cs}
+    assert got == want
+
+
+@pytest.mark.parametrize("data_dir", sample_dirs())
+def test_recommendations_on_the_tables(spark, data_dir):
+    recs = jobs.community_recommendations_job(spark, data_dir)
+    rows = recs.collect()
+    seen = {(r.author, r.subreddit_id) for r in spark.read.parquet(f"{data_dir}/comment_records.parquet")
+            .where("author IS NOT NULL AND author <> '[deleted]' AND subreddit_id IS NOT NULL")
+            .select("author", "subreddit_id").collect()}
+    assert rows and all((r.author, r.subreddit_id) not in seen for r in rows)
+    per_author = {}
+    for r in rows:
+        per_author.setdefault(r.author, []).append(r.rank)
+    assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_author.values())

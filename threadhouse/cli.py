@@ -82,6 +82,7 @@ JOBS = {
     "approx_heavy_commenters": approx.approx_heavy_commenters_job,
     "post_score_model": models.post_score_model_job,
     "community_topic_clusters": models.community_topic_clusters_job,
+    "community_recommendations": models.community_recommendations_job,
 }
 
 
