@@ -14,9 +14,19 @@ def test_list(capsys):
 
 
 def test_run_writes_parquet(spark, data_root, tmp_path):
+    from threadhouse.session import CLUSTER_SETTINGS
+
+    saved = {k: spark.conf.get(k, None) for k in CLUSTER_SETTINGS}
     out = str(tmp_path / "density")
-    assert cli.main(["run", "score_density", os.path.join(data_root, "sf0.001"), out]) == 0
-    assert spark.read.parquet(out).count() > 0
+    try:
+        assert cli.main(["run", "score_density", os.path.join(data_root, "sf0.001"), out]) == 0
+        assert spark.read.parquet(out).count() > 0
+    finally:
+        for key, value in saved.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def test_cluster_settings_keep_explicit_values(spark):
