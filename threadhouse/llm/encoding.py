@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,9 @@ ship_by_value(__name__)
 PIECE = 16_384
 #: Words kept with their ids; longer words are encoded afresh.
 CACHED_WORDS, LONGEST_CACHED = 500_000, 64
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
+WORD, WHITE, WORD_END = (re.compile(p) for p in (r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]*"))
+#: What is kept of an encoded piece; see encode_piece.
+PARTS = ["head", "ids", "tail", "solid"]
 
 
 class WordCoder:
@@ -153,6 +155,42 @@ def join_pieces(coder: WordCoder, pieces: list[str], tokens: list[np.ndarray]) -
     return spans[0][2]
 
 
+def encode_piece(coder: WordCoder, text: str) -> tuple[str, bytes, str, bytes | None]:
+    """A piece as the word it begins in, the ids of its whole words, and the word it ends in.
+
+    A piece without white space is part of a longer unsplit run: it stays whole as
+    ``head``, and its tokens with their places go into ``solid``.
+    """
+    first = WHITE.search(text)
+    if first is None:
+        return text, b"", "", coder.tokens(text).astype("<i4").tobytes()
+    last = len(text) - WORD_END.search(text[::-1]).end()
+    return text[: first.start()], coder.ids(text[first.start() : last]), text[last:], None
+
+
+def join_document(coder: WordCoder, parts: Iterable[tuple[str, bytes, str, bytes | None]]) -> bytes:
+    """Ids of a text from its encoded pieces; what the cuts went through is joined as a tree."""
+    done: list[bytes] = []
+    run: list[tuple[str, np.ndarray]] = []
+
+    def close() -> None:
+        if run:
+            texts, tokens = zip(*run, strict=True)
+            done.append(join_pieces(coder, list(texts), list(tokens))[:, 2].astype("<u4").tobytes())
+            run.clear()
+
+    for head, ids, tail, solid in parts:
+        if head:
+            run.append((head, coder.tokens(head) if solid is None else np.frombuffer(solid, "<i4").reshape(-1, 3).astype(np.int64)))
+        if solid is None:
+            close()
+            done.append(ids)
+            if tail:
+                run.append((tail, coder.tokens(tail)))
+    close()
+    return b"".join(done)
+
+
 def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE) -> DataFrame:
     """Encode and decode every text: ``doc_id, token_ids binary, decoded string``.
 
@@ -180,19 +218,19 @@ def encode_documents(docs: DataFrame, definition: str, piece: int = PIECE) -> Da
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         coder = shared.get()
         for frame in frames:
-            yield frame.assign(tokens=[coder.tokens(t).astype("<i4").tobytes() for t in frame["text"]])
+            parts = pd.DataFrame([encode_piece(coder, text) for text in frame["text"]], columns=PARTS)
+            yield pd.concat([frame[["row", "doc_id", "at"]], parts], axis=1)
 
     def join(group: pd.DataFrame) -> pd.DataFrame:
         coder, group = shared.get(), group.sort_values("at")
-        tokens = [np.frombuffer(t, dtype="<i4").reshape(-1, 3).astype(np.int64) for t in group["tokens"]]
-        ids = join_pieces(coder, group["text"].tolist(), tokens)[:, 2].astype("<u4").tobytes()
-        return pd.DataFrame({"doc_id": group["doc_id"].iloc[:1].astype("Int64"), "token_ids": [ids], "decoded": [coder.decode(ids)]})
+        ids = join_document(coder, group[PARTS].itertuples(index=False, name=None))
+        return pd.DataFrame({"doc_id": group["doc_id"].iloc[:1].astype("Int64").array, "token_ids": [ids], "decoded": [coder.decode(ids)]})
 
     is_long = F.length("text") > piece
     short = texts.where(~is_long).withColumn("_e", whole("text")).select("doc_id", "_e.*")
     pieces = texts.where(is_long).select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text")
     coded = pieces.mapInPandas(cut, "row long, doc_id long, at long, text string").repartition("row", "at").mapInPandas(
-        encode, "row long, doc_id long, at long, text string, tokens binary")
+        encode, "row long, doc_id long, at long, head string, ids binary, tail string, solid binary")
     return short.unionByName(coded.groupBy("row").applyInPandas(join, "doc_id long, token_ids binary, decoded string"))
 
 
