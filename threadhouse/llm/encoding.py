@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import sys
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -85,7 +86,7 @@ class WordCoder:
 
 
 class SharedCoder:
-    """A coder that travels as its definition and is built once in each task."""
+    """A coder that travels as its definition and is built once in each worker."""
 
     def __init__(self, definition: str):
         self.definition, self.built = definition, None
@@ -94,7 +95,14 @@ class SharedCoder:
         return SharedCoder, (self.definition,)
 
     def get(self) -> WordCoder:
-        self.built = self.built or WordCoder(self.definition)
+        if self.built is None:
+            # Code sent with a task has globals of its own; only the interpreter's
+            # modules outlive the task, and with them the words already encoded.
+            coders = sys.__dict__.setdefault("_word_coders", {})
+            if self.definition not in coders:
+                coders.clear()
+                coders[self.definition] = WordCoder(self.definition)
+            self.built = coders[self.definition]
         return self.built
 
 
