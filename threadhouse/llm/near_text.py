@@ -42,9 +42,9 @@ class Shingler:
 
     def __init__(self, width: int):
         self.width = width
-        self.bytes = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
-        self.powers = np.ones(1, dtype=np.uint64)
-        self.inverse = np.ones(1, dtype=np.uint64)
+        self.inside = np.array([c != 32 and not 9 <= c <= 13 for c in range(256)])
+        self.powers = self.inverse = np.ones(1, dtype=np.uint64)
+        self.grow(max(width + 1, 1 << 14))
 
     def grow(self, length: int) -> None:
         if len(self.powers) <= length:
@@ -57,22 +57,26 @@ class Shingler:
         """A hash for each word: runs without ASCII white space, A-Z in lower case."""
         data = np.frombuffer(text.encode("utf-8", "surrogatepass").lower(), dtype=np.uint8)
         self.grow(len(data) + 1)
-        inside = np.concatenate([[False], (data != 32) & ((data < 9) | (data > 13)), [False]])
+        inside = np.zeros(len(data) + 2, dtype=bool)
+        inside[1:-1] = self.inside[data]
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(self.bytes[data] * self.powers[: len(data)])])
+        sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(self.powers[: len(data)] * data, out=sums[1:])
         start, end = edges[::2], edges[1::2]
         return mix((sums[end] - sums[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
-    def shingles(self, text: str | None) -> np.ndarray:
-        """The distinct n-grams; a shorter text is one n-gram, a text without words has none."""
+    def ngrams(self, text: str | None) -> np.ndarray:
+        """A hash for each n-gram; a shorter text is one n-gram, a text without words has none."""
         words = self.words(text or "")
         if not len(words):
             return words
         width = min(self.width, len(words))
-        total = np.full(len(words) - width + 1, width, dtype=np.uint64)
-        for k in range(width):
-            total = mix(total * MIX + words[k : k + len(total)])
-        return np.unique(total)
+        count = len(words) - width + 1
+        return mix(sum(words[k : k + count] * self.powers[k + 1] for k in range(width)) + np.uint64(width))
+
+    def shingles(self, text: str | None) -> np.ndarray:
+        """The set of n-grams, sorted by hash."""
+        return np.unique(self.ngrams(text))
 
 
 def count_cells(texts: DataFrame, width: int) -> np.ndarray:
@@ -85,7 +89,7 @@ def count_cells(texts: DataFrame, width: int) -> np.ndarray:
         shingler, cells = Shingler(width), np.zeros(CELLS, dtype=np.int64)
         for frame in frames:
             for at in range(0, len(frame), 500):
-                found = [shingler.shingles(t) for t in frame["text"].iloc[at : at + 500]]
+                found = [shingler.ngrams(t) for t in frame["text"].iloc[at : at + 500]]
                 cells += np.bincount((np.concatenate(found) % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
         parts = np.split(cells, CELL_PARTS)
         yield pd.DataFrame({"part": range(CELL_PARTS), "cells": [p.astype("<u4").tobytes() for p in parts]})
@@ -127,15 +131,34 @@ def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
             sets = [shingler.shingles(text) for text in frame["text"]]
             yield pd.DataFrame({"node": [int(mix(s).sum().astype(np.int64)) for s in sets], "set": [s.astype(np.int64) for s in sets]})
 
-    return texts.mapInPandas(scan, "node long, set array<long>").dropDuplicates(["node"])
+    return texts.mapInPandas(scan, "node long, set array<long>")
 
 
-def measure_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Add the number of common n-grams to pairs ``a, b``."""
+def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a, b`` that share enough regions to link, without looking at whole sets.
+
+    Documents that link miss few of each other's n-grams, so most of their regions
+    agree; the bound follows from the sizes and loses no link.
+    """
+    one, two = (nodes.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("regions").alias(f"regions_{x}")) for x in "ab")
+    larger = F.greatest("n_a", "n_b")
+    overlap = F.ceil(percent * (F.col("n_a") + F.col("n_b")) / (100 + percent) - 1e-9)
+    needed = overlap - F.ceil(percent * larger / 100 - 1e-9) + 1
+    near = (100 * F.least("n_a", "n_b") >= percent * larger) & (
+        F.size(F.array_intersect("regions_a", "regions_b")) >= needed)
+    return pairs.join(one, "a").join(two, "b").where(near).select("a", "b")
+
+
+def measure_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add the number of common n-grams to pairs ``a, b``, from the whole texts of both."""
+    pairs = pairs.checkpoint()
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = nodes.join(involved, "node").select("doc_id").distinct()
+    sets = shingle_sets(texts.join(ids, "doc_id", "left_semi").select("text"), width)
     one, two = (sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
     return pairs.join(one, "a").join(two, "b").select(
         "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"),
-        (F.size("set_a") + F.size("set_b")).alias("both"))
+        (F.size("set_a") + F.size("set_b")).alias("both")).distinct()
 
 
 def ordered_pair(x: Column, y: Column) -> list[Column]:
@@ -159,14 +182,13 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     members = nodes.select("node", "doc_id", "n", F.explode("regions").alias("region"))
     pivots = members.groupBy("region").agg(F.min(F.struct("doc_id", "node", "n")).alias("p"), F.count("*").alias("size"))
     shared = members.join(pivots.where("size > 1"), "region").select(
-        "region", "node", "doc_id", "n", F.col("p.node").alias("pivot"), F.col("p.doc_id").alias("pivot_id"), F.col("p.n").alias("pivot_n")).checkpoint()
+        "region", "node", "n", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n")).checkpoint()
 
     fits = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     is_link = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
-    involved = shared.select("doc_id").distinct()
-    sets = shingle_sets(texts.join(involved, "doc_id", "left_semi").select("text"), width).checkpoint()
     to_pivot = shared.where((F.col("node") != F.col("pivot")) & fits(F.col("n"), F.col("pivot_n")))
-    measured = measure_pairs(to_pivot.select(*ordered_pair(F.col("node"), F.col("pivot"))).distinct(), sets).checkpoint()
+    to_pivot = to_pivot.select(*ordered_pair(F.col("node"), F.col("pivot"))).distinct()
+    measured = measure_pairs(likely_pairs(to_pivot, nodes, percent), nodes, texts, width).checkpoint()
     links = measured.where(is_link).select("a", "b")
     groups = connected_components(links)
 
@@ -186,7 +208,8 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         (F.col("x.component") < F.col("y.component")) & fits(F.col("x.n"), F.col("y.n")) & near).select(
         *ordered_pair(F.col("x.node"), F.col("y.node"))).distinct()
     rest = rest.join(measured, ["a", "b"], "left_anti")
-    links = links.unionByName(measure_pairs(rest, sets).where(is_link).select("a", "b"))
+    rest = measure_pairs(likely_pairs(rest, nodes, percent), nodes, texts, width)
+    links = links.unionByName(rest.where(is_link).select("a", "b"))
     groups = connected_components(links)
 
     labelled = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
