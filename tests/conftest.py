@@ -26,15 +26,6 @@ def data_root() -> str:
     return _data_root()
 
 
-def sample_dirs() -> list[str]:
-    root = _data_root()
-    dirs = [os.path.join(root, "sf0.001")]
-    odd = os.path.join(root, "odd")
-    if os.path.isdir(odd):
-        dirs.append(odd)
-    return dirs
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

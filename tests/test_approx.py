@@ -7,7 +7,7 @@ import math
 import pytest
 
 from compare import duck_rows
-from conftest import sample_dirs
+from sample_data import sample_dirs
 from threadhouse.operators import sketches
 from threadhouse.plans import approx
 

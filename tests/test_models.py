@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import sample_dirs
+from sample_data import sample_dirs
 from threadhouse.operators import models
 from threadhouse.plans import models as jobs
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same
-from conftest import sample_dirs
+from sample_data import sample_dirs
 from threadhouse.plans import activity, quality, reports, star
 
 CASES = {

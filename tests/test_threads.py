@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same, duck_rows
-from conftest import sample_dirs
+from sample_data import sample_dirs
 from threadhouse.operators import threads
 from threadhouse.plans import threads as jobs
 

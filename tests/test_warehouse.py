@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
-from conftest import sample_dirs
+from sample_data import sample_dirs
 from threadhouse.plans import warehouse
 from threadhouse.session import new_run_dir
 

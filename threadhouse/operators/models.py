@@ -12,7 +12,6 @@
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -36,12 +35,11 @@ LENGTH_EDGES = (0, 10, 20, 40, 60, 80, 120, 160, 200, 256, 300)
 
 
 def score_examples(posts: DataFrame) -> DataFrame:
-    """One example per post: its latest version, kept, with time, score and community."""
-    latest = latest_versions(posts)
-    rows = latest.where(
+    """One example per post: the latest of its versions that have an author, time, score and community."""
+    rows = latest_versions(posts.where(
         is_kept_author("author") & F.col("created_utc").isNotNull() & F.col("score").isNotNull()
         & F.col("subreddit_id").isNotNull()
-    )
+    ))
     length = F.coalesce(char_length("title"), F.lit(0))
     bucket = F.lit(0)
     for i, edge in enumerate(LENGTH_EDGES[1:], start=1):
@@ -109,42 +107,46 @@ def post_score_model(posts: DataFrame, reg: float = 0.5, smoothing: float = 2.0)
 _TOKEN = r"[^\p{L}\p{N}]+"
 
 
-def community_terms(posts: DataFrame, comments: DataFrame, min_len: int = 3) -> DataFrame:
+def community_terms(posts: DataFrame, comments: DataFrame) -> DataFrame:
     """Term counts per (community, term) over post titles and comment bodies."""
     texts = posts.select("subreddit_id", F.col("title").alias("text")).unionByName(
         comments.select("subreddit_id", F.col("body").alias("text"))
     ).where(F.col("subreddit_id").isNotNull() & F.col("text").isNotNull())
     words = texts.select("subreddit_id", F.explode(F.split(F.lower(F.col("text")), _TOKEN)).alias("term"))
-    words = words.where(F.length("term") >= F.lit(min_len))
+    words = words.where(F.col("term") != "")
     return words.groupBy("subreddit_id", "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def topic_clusters(posts: DataFrame, comments: DataFrame, k: int | None = None, num_features: int = 1 << 16,
+def topic_clusters(posts: DataFrame, comments: DataFrame, k: int = 20, num_features: int = 1 << 16,
                    seed: int = 7) -> DataFrame:
-    """Cluster id per community from TF-IDF vectors of its vocabulary."""
+    """Cluster id per community from TF-IDF vectors of its vocabulary.
+
+    Every community gets one cluster, also one without any word (a zero vector).
+    ``k`` is the same at every size; fewer communities than that get fewer clusters.
+    """
     terms = community_terms(posts, comments).persist()
-    n_docs = terms.select("subreddit_id").distinct().count()
+    communities = posts.select("subreddit_id").unionByName(comments.select("subreddit_id")).where(
+        F.col("subreddit_id").isNotNull()).distinct()
+    n_docs = communities.count()
+    if n_docs <= 1:
+        return communities.select("subreddit_id", F.lit(0).alias("cluster"))
     df = terms.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # Terms used by a single community say nothing about similarity.
-    weighted = terms.join(df.where(F.col("df") >= 2), on="term").select(
+    weighted = terms.join(df, on="term").select(
         "subreddit_id",
         F.pmod(F.xxhash64("term"), F.lit(num_features)).cast("int").alias("ix"),
-        (F.log1p(F.col("tf").cast("double")) * F.log(F.lit(float(n_docs + 1)) / (F.col("df") + F.lit(1.0)))).alias("w"),
+        (F.log1p(F.col("tf").cast("double")) * F.log(F.lit(float(n_docs + 2)) / (F.col("df") + F.lit(1.0)))).alias("w"),
     )
     # A community's vector has at most num_features entries, however much it writes.
     cells = weighted.groupBy("subreddit_id", "ix").agg(F.sum("w").alias("w"))
     per_doc = cells.groupBy("subreddit_id").agg(F.sort_array(F.collect_list(F.struct("ix", "w"))).alias("cells"))
 
     def to_vector(cells_list):
-        return SparseVector(num_features, [c["ix"] for c in cells_list], [c["w"] for c in cells_list])
+        return SparseVector(num_features, [c["ix"] for c in cells_list or ()], [c["w"] for c in cells_list or ()])
 
     vec_udf = F.udf(to_vector, VectorUDT())
-    docs = per_doc.select("subreddit_id", vec_udf("cells").alias("raw"))
+    docs = communities.join(per_doc, "subreddit_id", "left").select("subreddit_id", vec_udf("cells").alias("raw"))
     docs = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(docs)
-    if k is None:
-        k = max(2, min(50, int(math.sqrt(max(n_docs, 1) / 2.0))))
-    k = min(k, max(n_docs, 1))
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(docs)
+    model = KMeans(k=min(k, n_docs), seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(docs)
     out = model.transform(docs).select("subreddit_id", F.col("cluster").cast("int").alias("cluster"))
     terms.unpersist()
     return out
