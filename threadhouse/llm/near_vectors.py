@@ -24,7 +24,7 @@ from threadhouse.workers import ship_by_value
 ship_by_value(__name__)
 
 #: 12 codes of 32 * 32 filters; a vector exceeds CAP standard deviations on about 26
-#: of them, and misses a neighbour of cosine 0.93 on all of them in 1 of 200 cases.
+#: of them, and misses a neighbour of cosine 0.93 on all of them in about 1 of 400 cases.
 CODES, CODEWORDS, CAP = 12, 32, 2.8
 #: With fewer dimensions directions can't tell vectors apart; one filter takes all.
 FEWEST_DIMENSIONS = 16
