@@ -98,3 +98,22 @@ def test_languages_are_told_apart_on_unseen_text():
     model = languages.fit_bits(vectors, np.arange(80) % 2, ["en", "de"], steps=50)
     odds = model.decode(np.stack([languages.count_ngrams(t) for t in ("the man and the house", "der mann und das haus")]))
     assert odds.argmax(1).tolist() == [0, 1]
+
+
+def test_text_links_match_brute_force_in_a_group_of_near_copies(spark):
+    """Made-up copies of one text, each with up to six words replaced: most link only through others."""
+    draw = np.random.default_rng(5)
+    texts = []
+    for i in range(60):
+        words = WORDS[:150]
+        for at in draw.choice(150, size=i % 7, replace=False):
+            words[at] = f"new{i}at{at}"
+        texts.append(words)
+    sets = [{tuple(t[k : k + 5]) for k in range(len(t) - 4)} for t in texts]
+    least = list(range(60))
+    for _ in range(60):
+        for i in range(60):
+            least[i] = min(least[j] for j in range(60) if 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]))
+    table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_text.link_documents(table).collect()}
+    assert [found[i] for i in range(60)] == least

@@ -4,9 +4,10 @@ Jaccard distance is a metric, and pivots cut its space into regions. The first
 pivots are sets of a single n-gram: a document is nearest to those made of its own
 n-grams and at distance 1 from all others, and among them it belongs to the rarest.
 It is replicated to as many further regions as the threshold asks for, so any two
-documents within reach meet in one. Within a region one document is the next pivot.
-Those close to it are linked; for the rest the triangle inequality tells which pairs
-may still be close, and these are compared exactly.
+documents within reach meet in one. Within a region the next pivot is the document
+with most in common with others. Those close to it are linked; for the rest the triangle
+inequality and the places of their n-grams tell which pairs may still be close, and
+these are compared exactly.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ ship_by_value(__name__)
 #: Cells of the table of n-gram frequencies, and the parts it is summed up in.
 CELLS, CELL_PARTS = 1 << 18, 16
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: Bitmaps of 4 KB each, with a bit for each hash, that tell which documents may be needed.
+BITMAPS, BITMAP_BITS = 512, 32_768
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -149,12 +152,26 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(near).select("a", "b")
 
 
+def possibly_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose ``doc_id`` may be in ``ids``; only rows that are not are dropped.
+
+    The bitmaps have a fixed size in all, so they can be broadcast, and most texts
+    need no shuffle in the exact join that follows.
+    """
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
+    part, bit = F.floor(slot / BITMAP_BITS).alias("part"), slot % BITMAP_BITS
+    bitmaps = ids.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    held = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return texts.withColumn("part", part).join(F.broadcast(bitmaps), "part").where(held).select(*texts.columns)
+
+
 def measure_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     """Add the number of common n-grams to pairs ``a, b``, from the whole texts of both."""
     pairs = pairs.checkpoint()
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = nodes.join(involved, "node").select("doc_id").distinct()
-    sets = shingle_sets(texts.join(ids, "doc_id", "left_semi").select("text"), width)
+    sets = shingle_sets(possibly_among(texts, ids).join(ids, "doc_id", "left_semi").select("text"), width)
     one, two = (sets.select(F.col("node").alias(x), F.col("set").alias(f"set_{x}")) for x in "ab")
     return pairs.join(one, "a").join(two, "b").select(
         "a", "b", F.size(F.array_intersect("set_a", "set_b")).alias("common"),
@@ -165,6 +182,16 @@ def ordered_pair(x: Column, y: Column) -> list[Column]:
     return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
 
 
+def can_link(n_x: Column, at_x: Column, n_y: Column, at_y: Column, percent: int) -> Column:
+    """Whether sets of these sizes can link if the region's n-gram is their first in common.
+
+    ``at`` counts the n-grams before it in the common order; none of those is shared. A
+    pair that links has a first n-gram in common, so it passes in that region at least.
+    """
+    most = F.least(n_x - at_x, n_y - at_y)
+    return (100 + percent) * most >= percent * (n_x + n_y)
+
+
 def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -179,36 +206,46 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     placed = place_documents(texts, count_cells(texts.select("text"), width), width, percent).checkpoint()
     nodes = placed.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("regions").alias("regions"))
-    members = nodes.select("node", "doc_id", "n", F.explode("regions").alias("region"))
-    pivots = members.groupBy("region").agg(F.min(F.struct("doc_id", "node", "n")).alias("p"), F.count("*").alias("size"))
-    shared = members.join(pivots.where("size > 1"), "region").select(
-        "region", "node", "n", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n")).checkpoint()
+    members = nodes.select("node", "n", F.posexplode("regions").alias("at", "region"))
+    common = members.groupBy("region").count().where("count > 1").select("region")
+    met = members.join(common, "region").checkpoint()
+    # Regions of a single document can't be common to two, so only the others are kept.
+    candidates = met.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("region").alias("regions")).checkpoint()
+    typical = candidates.select("node", (F.size("regions") / F.col("n")).alias("share"))
+    pivots = met.join(typical, "node").groupBy("region").agg(F.max(F.struct("share", "node", "n", "at")).alias("p"))
+    shared = met.join(pivots, "region").select(
+        "region", "node", "n", "at", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"),
+        F.col("p.at").alias("pivot_at")).checkpoint()
 
-    fits = lambda x, y: 100 * F.least(x, y) >= percent * F.greatest(x, y)
     is_link = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
-    to_pivot = shared.where((F.col("node") != F.col("pivot")) & fits(F.col("n"), F.col("pivot_n")))
+    to_pivot = shared.where((F.col("node") != F.col("pivot")) & can_link(
+        F.col("n"), F.col("at"), F.col("pivot_n"), F.col("pivot_at"), percent))
     to_pivot = to_pivot.select(*ordered_pair(F.col("node"), F.col("pivot"))).distinct()
-    measured = measure_pairs(likely_pairs(to_pivot, nodes, percent), nodes, texts, width).checkpoint()
+    measured = measure_pairs(likely_pairs(to_pivot, candidates, percent), nodes, texts, width).checkpoint()
     links = measured.where(is_link).select("a", "b")
     groups = connected_components(links)
 
-    # Regions that still hold several components: compare across them, inside the
-    # window that distances to the common pivot leave.
+    # Regions that still hold several components: compare what is apart from the pivot's
+    # component with all others, inside the window that distances to the pivot leave.
     distance = measured.select("a", "b", (1 - F.col("common") / (F.col("both") - F.col("common"))).alias("far"))
     grouped = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    mixed = grouped.groupBy("region").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    mixed = grouped.groupBy("region").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")).where("low != high")
     pair = ordered_pair(F.col("node"), F.col("pivot"))
-    open_ = grouped.join(mixed.select("region"), "region").withColumns({"a": pair[0], "b": pair[1]}).join(
+    open_ = grouped.join(mixed.select("region", "home"), "region").withColumns({"a": pair[0], "b": pair[1]}).join(
         distance, ["a", "b"], "left").select(
-        "region", "node", "n", "component", F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far")).checkpoint()
-    x, y = open_.alias("x"), open_.alias("y")
+        "region", "node", "n", "at", "component", (F.col("component") == F.col("home")).alias("home"),
+        F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far")).checkpoint()
+    x, y = open_.where("not home").alias("x"), open_.alias("y")
     reach = 1 - percent / 100 + 1e-9
     near = F.coalesce(F.abs(F.col("x.far") - F.col("y.far")) <= reach, F.lit(True))
     rest = x.join(y, F.col("x.region") == F.col("y.region")).where(
-        (F.col("x.component") < F.col("y.component")) & fits(F.col("x.n"), F.col("y.n")) & near).select(
+        (F.col("y.home") | (F.col("x.component") < F.col("y.component"))) & near & can_link(
+            F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), percent)).select(
         *ordered_pair(F.col("x.node"), F.col("y.node"))).distinct()
     rest = rest.join(measured, ["a", "b"], "left_anti")
-    rest = measure_pairs(likely_pairs(rest, nodes, percent), nodes, texts, width)
+    rest = measure_pairs(likely_pairs(rest, candidates, percent), nodes, texts, width)
     links = links.unionByName(rest.where(is_link).select("a", "b"))
     groups = connected_components(links)
 
