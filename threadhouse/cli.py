@@ -16,7 +16,7 @@ import argparse
 import json
 import sys
 
-from .plans import activity, approx, ingest, models, quality, reports, star, threads, warehouse
+from .plans import activity, approx, dumps, ingest, models, quality, reports, star, threads, warehouse
 
 JOBS = {
     "submission_fact": star.submission_fact_job,
@@ -33,6 +33,7 @@ JOBS = {
     "delete_matching_communities": star.delete_matching_communities_job,
     "upsert_communities": star.upsert_communities_job,
     "upsert_authors": star.upsert_authors_job,
+    "reports_from_dump_lines": dumps.reports_from_dump_lines_job,
     "score_density": reports.score_density_job,
     "score_density_exact": reports.score_density_exact_job,
     "score_density_latest": reports.score_density_latest_job,

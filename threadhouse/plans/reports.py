@@ -1,7 +1,7 @@
 """The community reports, computed from the whole record tables.
 
 Report 1 ``score_density`` and report 2 ``active_subreddit`` are saved as
-tables and returned as read back; the ranked monthly views derive from the
+tables and returned as read back (each run adds a version, the newest is current); the ranked monthly views derive from the
 same monthly distinct-commenter counts.
 """
 
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ..operators import cleaning, dimensions, reports
 from ..operators.quality import latest_versions
-from ..session import new_run_dir, use_utc
-from ..sinks.files import materialize, materialize_clustered
+from ..session import use_utc, warehouse_root
+from ..sinks.files import materialize_clustered
+from ..sinks.versions import next_path, write_next
 from ..sources.tables import read_comments, read_posts
 
 _DIM_COLS = ["author", "subreddit", "subreddit_id"]
@@ -39,7 +40,7 @@ def score_density_table(spark: SparkSession, data_dir: str, exact: bool = False)
 
 def score_density_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 1, saved as the ``subreddit_density`` table and read back."""
-    target = materialize(score_density_table(spark, data_dir), new_run_dir(spark, "subreddit_density"))
+    target = write_next(score_density_table(spark, data_dir), f"{warehouse_root(spark)}/subreddit_density")
     return spark.read.parquet(target)
 
 
@@ -114,7 +115,7 @@ def active_subreddit_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def active_subreddit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2, saved as the ``active_subreddit`` table and read back."""
-    target = materialize(active_subreddit_table(spark, data_dir), new_run_dir(spark, "active_subreddit"))
+    target = write_next(active_subreddit_table(spark, data_dir), f"{warehouse_root(spark)}/active_subreddit")
     return spark.read.parquet(target)
 
 
@@ -140,9 +141,8 @@ FROM monthly m LEFT JOIN dim d ON m.subreddit_id = d.subreddit_id
 
 def write_clustered_by_community_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report 2 saved range-clustered and sorted by community id, read back."""
-    target = materialize_clustered(
-        active_subreddit_table(spark, data_dir), new_run_dir(spark, "active_subreddit_clustered"), "subreddit_id"
-    )
+    target = next_path(spark, f"{warehouse_root(spark)}/active_subreddit_clustered")
+    materialize_clustered(active_subreddit_table(spark, data_dir), target, "subreddit_id")
     return spark.read.parquet(target)
 
 
@@ -152,8 +152,7 @@ WRITE_CLUSTERED_BY_COMMUNITY_SQL = ACTIVE_SUBREDDIT_SQL
 def monthly_leaderboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every community's monthly distinct commenters, saved sorted, returned in order."""
     board = reports.monthly_leaderboard(monthly_counts(spark, data_dir))
-    target = new_run_dir(spark, "monthly_leaderboard")
-    board.write.mode("overwrite").parquet(target)
+    target = write_next(board, f"{warehouse_root(spark)}/monthly_leaderboard")
     return reports.monthly_leaderboard(spark.read.parquet(target))
 
 

@@ -6,7 +6,7 @@ remembers which files were loaded; after a restart only unseen files are
 read. Each micro-batch:
 
 * appends its kept post and comment facts under ``load_id = b<batch id>``;
-* upserts the author dimension by ``author_id``;
+* adds authors not seen before;
 * merges its community pairs into the community dimension.
 
 No watermark is used: late rows are loaded like any other.
@@ -23,45 +23,34 @@ and replaying a batch changes nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ..functions import dump_month, is_kept_author
 from ..operators import cleaning, dimensions
-from ..plans.warehouse import AUTHORS_SCHEMA, Warehouse
+from ..plans.warehouse import Warehouse
 from ..session import ensure_checkpoint_dir, use_utc
 from ..sinks import files, versions
 from . import common
 
-COMMUNITY_MONTHS_SCHEMA = StructType([
-    StructField("subreddit", StringType()), StructField("subreddit_id", StringType()),
-    StructField("month", StringType()),
-])
-
 RECORD_COLUMNS = ["name", "dump_file", "author", "created_utc", "num_comments", "score",
                   "subreddit", "subreddit_id", "link_id", "parent_id"]
 
 
 def merge_communities(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Latest-month-wins merge of dated community pairs (see the module notes)."""
-    null_ids = delta.where(F.col("subreddit_id").isNull())
-    dated = delta.where(F.col("subreddit_id").isNotNull())
-    newest = F.max("month").over(Window.partitionBy("subreddit_id"))
-    dated = dated.withColumn("newest", newest).where(F.col("month") == F.col("newest")).drop("newest")
-    delta_month = dated.groupBy("subreddit_id").agg(F.max("month").alias("delta_month"))
-    cur_month = current.where(F.col("subreddit_id").isNotNull()).groupBy("subreddit_id").agg(
-        F.max("month").alias("cur_month"))
-    keep_current = current.join(delta_month, on="subreddit_id", how="left").where(
-        F.col("subreddit_id").isNull()
-        | F.col("delta_month").isNull()
-        | (F.col("month").isNotNull() & (F.col("month") >= F.col("delta_month")))
-    ).select("subreddit", "subreddit_id", "month")
-    take_delta = dated.join(cur_month, on="subreddit_id", how="left").where(
-        F.col("cur_month").isNull() | (F.col("month") >= F.col("cur_month"))
-    ).select("subreddit", "subreddit_id", "month")
-    return keep_current.unionByName(take_delta).unionByName(null_ids.select("subreddit", "subreddit_id", "month")) \
-        .distinct()
+    """Latest-month-wins merge of distinct dated community pairs (see the module notes)."""
+    has_id = F.col("subreddit_id").isNotNull()
+    newest = delta.where(has_id).groupBy("subreddit_id").agg(F.max("month").alias("newest"))
+    held = current.where(has_id).groupBy("subreddit_id").agg(F.max("month").alias("held"))
+    arriving = delta.join(newest, "subreddit_id", "left").join(held, "subreddit_id", "left").where(
+        ~has_id | ((F.col("month") == F.col("newest")) & (F.col("held").isNull() | (F.col("month") >= F.col("held"))))
+    ).select(*current.columns)
+    kept = current.join(newest, "subreddit_id", "left").where(
+        ~has_id | F.col("newest").isNull() | (F.col("month") >= F.col("newest"))).select(*current.columns)
+    # A replayed batch brings rows that are there already.
+    same = [F.col(f"k.{c}").eqNullSafe(F.col(f"n.{c}")) for c in current.columns]
+    return kept.alias("k").join(arriving.alias("n"), same, "left_anti").unionByName(arriving)
 
 
 def record_stream(spark: SparkSession, posts_landing: str, comments_landing: str, schema: StructType,
@@ -82,13 +71,7 @@ class IncrementalLoader:
 
     def start_from(self, snapshot: DataFrame) -> None:
         """Seed the community dimension once from an existing snapshot."""
-        base = self.wh.path("subreddit_months")
-        if not versions.complete_versions(self.spark, base):
-            versions.write_next(
-                snapshot.select("subreddit", "subreddit_id", F.lit(None).cast("string").alias("month")), base)
-
-    def communities(self) -> DataFrame:
-        return versions.read_current(self.spark, self.wh.path("subreddit_months"), COMMUNITY_MONTHS_SCHEMA)
+        self.wh.init_communities(snapshot)
 
     def load_batch(self, batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(is_kept_author("author")).persist()
@@ -98,12 +81,9 @@ class IncrementalLoader:
             comments = rows.where(F.col("kind") == "RC")
             files.append_table(cleaning.project_submissions(posts), self.wh.path("submission"), load_id)
             files.append_table(cleaning.project_comments(comments), self.wh.path("comment"), load_id)
-            authors = dimensions.upsert_authors(
-                versions.read_current(self.spark, self.wh.path("authors"), AUTHORS_SCHEMA),
-                dimensions.build_authors(rows))
-            versions.write_next(authors, self.wh.path("authors"))
+            self.wh.add_authors(dimensions.build_authors(rows), load_id)
             delta = rows.select("subreddit", "subreddit_id", dump_month("dump_file").alias("month")).distinct()
-            versions.write_next(merge_communities(self.communities(), delta), self.wh.path("subreddit_months"))
+            versions.write_next(merge_communities(self.wh.dated_communities(), delta), self.wh.path("subreddit"))
         finally:
             rows.unpersist()
 
@@ -114,7 +94,7 @@ class IncrementalLoader:
 
     def community_table(self) -> DataFrame:
         """The community dimension as users see it: distinct (subreddit, subreddit_id) rows."""
-        return self.communities().select("subreddit", "subreddit_id").distinct()
+        return self.wh.communities().distinct()
 
 
 def incremental_load(spark: SparkSession, posts_landing: str, comments_landing: str, warehouse_root: str,
@@ -125,11 +105,13 @@ def incremental_load(spark: SparkSession, posts_landing: str, comments_landing:
     ``schema`` declares the record columns the files hold (at least
     ``RECORD_COLUMNS``). On the first run the community dimension starts from
     ``snapshot`` when given. The warehouse's own checkpoint remembers loaded
-    files, so calling this again after new files land loads only those.
+    files, so calling this again after new files land loads only those. Both
+    reports are then rebuilt from the whole warehouse.
     """
     loader = IncrementalLoader(spark, warehouse_root)
     if snapshot is not None:
         loader.start_from(snapshot)
     stream = record_stream(spark, posts_landing, comments_landing, schema, max_files_per_trigger)
     loader.run(stream)
+    loader.wh.rebuild_reports()
     return loader.community_table()
