@@ -92,6 +92,28 @@ def test_only_lines_in_different_surroundings_are_boilerplate(spark):
     assert all(cleaned[100 + i].n_dropped_lines == 0 for i in range(12))
 
 
+def clean_lines(spark, texts):
+    rows = list(enumerate(texts))
+    cleaned = line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    return [r.text for r in sorted(cleaned, key=lambda r: r.doc_id)]
+
+
+def made_up(seed, n=30):
+    return " ".join(f"{'abcdefghij'[int(c)]}x{'klmnopqrst'[int(d)]}" for c, d in np.random.default_rng(seed).integers(0, 10, (n, 2)))
+
+
+def test_boilerplate_counts_each_group_of_copies_once(spark):
+    """Made-up pages: a footer between blank lines, one page copied often, and near copies of another."""
+    footer = "\n\nread our terms of use\n\nwrite to the site owner\n\nback to the first page"
+    pages = [made_up(i) + footer for i in range(12)] + [made_up(50) + "\n" + made_up(51) + footer] * 40
+    near = [f"{made_up(60)}\n{made_up(61)} word{'abcdefghijklmn'[i]}\n{made_up(62)}" for i in range(14)]
+    cleaned = clean_lines(spark, pages + near)
+    assert not any("terms" in t or "owner" in t or "first page" in t for t in cleaned)
+    assert [t.split("\n")[0] for t in cleaned[:12]] == [made_up(i) for i in range(12)]
+    assert all(made_up(50) in t and made_up(51) in t for t in cleaned[12:52])
+    assert cleaned[52:] == near
+
+
 def test_languages_are_told_apart_on_unseen_text():
     english, german = "the house and the garden of the man", "das haus und der garten von dem mann"
     vectors = np.stack([languages.count_ngrams(f"{t} {i}") for i in range(40) for t in (english, german)])

@@ -1,9 +1,9 @@
 """Boilerplate lines found through a template tree of fixed depth.
 
 Lines go down a tree: first by their number of words, then by their leading words,
-with words that hold a digit taken as variable. A leaf that many documents reach
-gets a template: the words that most of its lines share at each place. Lines that
-fit a template recurring in different surroundings are boilerplate.
+with words that hold a digit taken as variable. A leaf that enough documents reach
+gets a template: the words that most of its lines share at each place. Lines that fit
+a template found in enough unrelated documents are boilerplate.
 """
 
 from __future__ import annotations
@@ -15,6 +15,8 @@ from threadhouse.llm.columns import drop_clashing, let, read_documents, words
 from threadhouse.session import ensure_checkpoint_dir
 
 VARIABLE = "<*>"
+#: Documents that share all but this part of their words are copies of each other.
+COPY_DIFFERS = 0.05
 
 
 def _mask(word: Column) -> Column:
@@ -22,23 +24,28 @@ def _mask(word: Column) -> Column:
 
 
 def template_lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """A row for each line of at least ``min_words`` words: document, place, leaf, neighbours.
+    """A row for each line of at least ``min_words`` words: document, place, leaf, hash and text.
 
-    ``around`` hashes the first words of the lines before and after.
+    ``doc_hash`` combines the hashes of all lines, ``doc_words`` counts their words.
     """
-    def leaf(line: Column) -> Column:
-        return let(words(line), lambda w: F.when(F.size(w) >= min_words, F.xxhash64(
-            F.size(w), F.transform(F.slice(w, 1, depth), _mask))))
+    def leaf(w: Column) -> Column:
+        return F.when(F.size(w) >= min_words, F.xxhash64(F.size(w), F.transform(F.slice(w, 1, depth), _mask)))
+
+    def row(line: Column, at: Column) -> Column:
+        return let(words(line), lambda w: F.struct(
+            at.alias("at"), leaf(w).alias("leaf"), F.size(w).alias("n"),
+            F.xxhash64(w).alias("hash"), line.alias("line")))
 
     def rows(lines: Column) -> Column:
-        starts = F.transform(lines, lambda x: F.xxhash64(F.substring_index(F.trim(x), " ", depth)))
-        return let(starts, lambda s: F.transform(lines, lambda x, i: F.struct(
-            i.alias("at"), leaf(x).alias("leaf"), F.xxhash64(F.get(s, i - 1), F.get(s, i + 1)).alias("around"),
-            x.alias("line"))))
+        return F.struct(
+            F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x["hash"])).alias("doc_hash"),
+            F.aggregate(lines, F.lit(0), lambda a, x: a + x["n"]).alias("doc_words"),
+            F.filter(lines, lambda x: x["leaf"].isNotNull()).alias("lines"))
 
-    lines = let(F.split(F.coalesce(F.col("text"), F.lit("")), "\n"), rows)
-    kept = F.filter(lines, lambda x: x["leaf"].isNotNull())
-    return docs.select(document_key().alias("doc"), F.explode(kept).alias("l")).select("doc", "l.*")
+    split = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
+    found = docs.select(document_key().alias("doc"), let(F.transform(split, row), rows).alias("d"))
+    return found.select("doc", "d.doc_hash", "d.doc_words", F.explode("d.lines").alias("l")).select(
+        "doc", "doc_hash", "doc_words", "l.at", "l.leaf", "l.hash", "l.line")
 
 
 def document_key() -> Column:
@@ -46,52 +53,86 @@ def document_key() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def recurring(lines: DataFrame, key: str, min_documents: int, min_variety: float) -> DataFrame:
-    """Values of ``key`` found in enough documents whose surroundings differ.
+def in_enough(rows: DataFrame, key: str, group: str, least: int) -> DataFrame:
+    """Values of ``key`` that occur with at least ``least`` values of ``group``."""
+    return rows.select(key, group).distinct().groupBy(key).count().where(F.col("count") >= least).select(key)
+
 
-    Copies of one document repeat its lines in the same surroundings; those are
-    left for document deduplication, or every copy would lose its text.
+def leaf_templates(kinds: DataFrame) -> DataFrame:
+    """Templates of each leaf: the fixed words with their places and counts, rarest first.
+
+    It holds the words that most lines of the leaf share.
     """
-    once = lines.groupBy(key, "doc").agg(F.min("around").alias("around"))
-    places = once.groupBy(key, "around").agg(F.count("*").alias("docs"))
-    return places.groupBy(key).agg(F.sum("docs").alias("docs"), F.count("*").alias("places")).where(
-        (F.col("docs") >= min_documents) & (F.col("places") >= min_variety * F.col("docs"))).select(key)
+    tokens = kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word"))
+    votes = tokens.groupBy("leaf", "place", "word").agg(F.sum("n").alias("votes"))
+    word = F.struct("votes", "place", "word")
+    most = votes.groupBy("leaf", "place").agg(F.sum("votes").alias("all"), F.max(word).alias("top")).groupBy("leaf").agg(
+        F.count("*").alias("size"), F.sort_array(F.collect_list(F.when(2 * F.col("top.votes") > F.col("all"), F.col("top")))).alias("fixed"))
+    return most.withColumn("template", F.xxhash64("leaf", "fixed"))
+
 
+def needed(size: Column, min_match: float) -> Column:
+    """How many of ``size`` words make up ``min_match`` of them."""
+    return F.ceil(size * min_match - 1e-9).cast("int")
 
-def leaf_templates(tokens: DataFrame) -> DataFrame:
-    """The template of each leaf: at each place the word most lines have, else variable."""
-    votes = tokens.groupBy("leaf", "place", "word").agg(F.count("*").alias("n"))
-    best = votes.groupBy("leaf", "place").agg(F.sum("n").alias("all"), F.max(F.struct("n", "word")).alias("top"))
-    return best.select("leaf", "place", F.when(2 * F.col("top.n") > F.col("all"), F.col("top.word")).otherwise(
-        VARIABLE).alias("word"))
+
+def fitting(kinds: DataFrame, templates: DataFrame, min_match: float) -> DataFrame:
+    """Wordings and the templates they fit, with the number of equal words that are not variable.
+
+    A line that fits must hold one of a template's rarest words, so only those are joined.
+    """
+    enough = needed(F.col("size"), min_match)
+    rare = templates.where(F.size("fixed") >= enough).select(
+        "leaf", "template", "fixed", enough.alias("enough"), F.explode(F.slice("fixed", 1, F.size("fixed") - enough + 1)).alias("r"))
+    rare = rare.select("leaf", "template", "fixed", "enough", "r.place", "r.word")
+    tokens = kinds.select("leaf", "kind", "words", F.posexplode("words").alias("place", "word"))
+    same = F.filter("fixed", lambda x: F.get(F.col("words"), x["place"]) == x["word"])
+    return tokens.join(rare, ["leaf", "place", "word"]).withColumn("same", same).where(F.size("same") >= F.col("enough")).select(
+        "kind", "template", F.size(F.filter("same", lambda x: x["word"] != VARIABLE)).alias("equal")).distinct()
+
+
+def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
+    """Rows of ``held`` whose template occurs in enough documents that are no copies of each other.
+
+    Copies repeat each other's lines; those are left for document deduplication, or
+    every copy would lose its text. Exact copies have the same other lines. Where all
+    but ``COPY_DIFFERS`` of a document recurs, its longest template stands for it.
+    """
+    rest = F.first("doc_hash").bitwiseXOR(F.bit_xor("hash"))
+    groups = held.groupBy("template", "doc").agg(rest.alias("group"))
+    lines = held.groupBy("doc", "at").agg(F.first("doc_words").alias("all"), F.max(F.struct("equal", "template")).alias("best"))
+    copies = lines.groupBy("doc").agg(F.sum("best.equal").alias("equal"), F.first("all").alias("all"), F.max("best").alias("best")).where(
+        F.col("equal") > (1 - COPY_DIFFERS) * F.col("all")).select("doc", F.col("best.template").alias("copied"))
+    groups = groups.join(copies, "doc", "left").withColumn("group", F.coalesce("copied", "group"))
+    return held.join(in_enough(groups, "template", "group", min_documents), "template")
 
 
-def boilerplate_lines(docs: DataFrame, depth: int, min_words: int, min_documents: int, min_variety: float,
-                      min_match: float) -> DataFrame:
-    """Lines to drop, as ``doc, at``: those fitting a recurring template."""
+def boilerplate_lines(docs: DataFrame, depth: int, min_words: int, min_documents: int, min_match: float) -> DataFrame:
+    """Lines to drop, as ``doc, at``: those fitting a template of enough unrelated documents."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = template_lines(docs, depth, min_words)
     # Few lines reach a recurring leaf; they are saved as later steps read them again.
-    likely = lines.join(recurring(lines, "leaf", min_documents, min_variety), "leaf").checkpoint()
-    tokens = likely.select("doc", "at", "leaf", F.posexplode(F.transform(words(F.col("line")), _mask)).alias("place", "word"))
-    fits = tokens.join(leaf_templates(tokens).withColumnRenamed("word", "fixed"), ["leaf", "place"]).groupBy(
-        "doc", "at").agg(F.avg((F.col("word") == F.col("fixed")).cast("int")).alias("match"))
-    matched = likely.join(fits.where(F.col("match") >= min_match), ["doc", "at"]).select("doc", "at", "leaf", "around")
-    return matched.join(recurring(matched, "leaf", min_documents, min_variety), "leaf").select("doc", "at").distinct()
+    likely = lines.join(in_enough(lines, "leaf", "doc_hash", min_documents), "leaf").withColumn(
+        "words", F.transform(words(F.col("line")), _mask))
+    likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).drop("line").checkpoint()
+    kinds = likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")).checkpoint()
+    fits = fitting(kinds, leaf_templates(kinds), min_match)
+    held = likely.drop("leaf", "words").join(fits, "kind").checkpoint()
+    return unrelated(held, min_documents).select("doc", "at").distinct()
 
 
 def drop_boilerplate(docs: DataFrame, depth: int = 3, min_words: int = 4, min_documents: int = 10,
-                     min_variety: float = 0.5, min_match: float = 0.7) -> DataFrame:
+                     min_match: float = 0.7) -> DataFrame:
     """Remove boilerplate lines from every text and add ``n_dropped_lines``.
 
-    A template of at least ``min_words`` words is boilerplate if ``min_documents``
-    or more hold it and at least ``min_variety`` of these in surroundings of their
-    own; a line fits when ``min_match`` of its words do. Other lines stay as they
+    A template of at least ``min_words`` words is boilerplate if ``min_documents`` or more documents hold it, copies
+    of one document counted once; a line fits when ``min_match`` of its words do.
+    Other lines stay as they
     are, in order. Null and empty texts stay so; repeated rows count as one
     document and are cleaned alike; an input column ``n_dropped_lines`` is replaced.
     """
     docs = drop_clashing(docs, ["n_dropped_lines", "_doc", "_drop"])
-    found = boilerplate_lines(docs, depth, min_words, min_documents, min_variety, min_match)
+    found = boilerplate_lines(docs, depth, min_words, min_documents, min_match)
     drops = found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("at").alias("_drop"))
     joined = docs.withColumn("_doc", document_key()).join(drops, "_doc", "left")
 
