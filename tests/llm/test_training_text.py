@@ -114,6 +114,11 @@ def test_boilerplate_counts_each_group_of_copies_once(spark):
     assert cleaned[52:] == near
 
 
+def test_short_lines_are_dropped_by_document_counts_alone(spark):
+    cleaned = clean_lines(spark, [f"{made_up(i)}\nAll rights reserved.\nborn {1900 + i}\n}}" for i in range(12)])
+    assert cleaned == [f"{made_up(i)}\nborn {1900 + i}\n}}" for i in range(12)]
+
+
 def test_languages_are_told_apart_on_unseen_text():
     english, german = "the house and the garden of the man", "das haus und der garten von dem mann"
     vectors = np.stack([languages.count_ngrams(f"{t} {i}") for i in range(40) for t in (english, german)])

@@ -24,16 +24,19 @@ def _mask(word: Column) -> Column:
 
 
 def template_lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """A row for each line of at least ``min_words`` words: document, place, leaf, hash and text.
+    """A row for each line with a letter or digit: document, place, leaf, hash and text.
 
-    ``doc_hash`` combines the hashes of all lines, ``doc_words`` counts their words.
+    Lines of fewer than ``min_words`` words keep their numbers, which may be all they
+    say. ``doc_hash`` combines the hashes of all lines, ``doc_words`` counts their words.
     """
     def leaf(w: Column) -> Column:
-        return F.when(F.size(w) >= min_words, F.xxhash64(F.size(w), F.transform(F.slice(w, 1, depth), _mask)))
+        first = F.slice(w, 1, depth)
+        return F.xxhash64(F.size(w), F.when(F.size(w) >= min_words, F.transform(first, _mask)).otherwise(
+            F.slice(w, 1, max(depth, min_words))))
 
     def row(line: Column, at: Column) -> Column:
         return let(words(line), lambda w: F.struct(
-            at.alias("at"), leaf(w).alias("leaf"), F.size(w).alias("n"),
+            at.alias("at"), F.when(line.rlike(r"[\p{L}\p{N}]"), leaf(w)).alias("leaf"), F.size(w).alias("n"),
             F.xxhash64(w).alias("hash"), line.alias("line")))
 
     def rows(lines: Column) -> Column:
@@ -112,8 +115,8 @@ def boilerplate_lines(docs: DataFrame, depth: int, min_words: int, min_documents
     ensure_checkpoint_dir(docs.sparkSession)
     lines = template_lines(docs, depth, min_words)
     # Few lines reach a recurring leaf; they are saved as later steps read them again.
-    likely = lines.join(in_enough(lines, "leaf", "doc_hash", min_documents), "leaf").withColumn(
-        "words", F.transform(words(F.col("line")), _mask))
+    likely = lines.join(in_enough(lines, "leaf", "doc_hash", min_documents), "leaf").withColumn("words", let(
+        words(F.col("line")), lambda w: F.when(F.size(w) >= min_words, F.transform(w, _mask)).otherwise(w)))
     likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).drop("line").checkpoint()
     kinds = likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")).checkpoint()
     fits = fitting(kinds, leaf_templates(kinds), min_match)
@@ -125,9 +128,9 @@ def drop_boilerplate(docs: DataFrame, depth: int = 3, min_words: int = 4, min_do
                      min_match: float = 0.7) -> DataFrame:
     """Remove boilerplate lines from every text and add ``n_dropped_lines``.
 
-    A template of at least ``min_words`` words is boilerplate if ``min_documents`` or more documents hold it, copies
+    A template is boilerplate if ``min_documents`` or more documents hold it, copies
     of one document counted once; a line fits when ``min_match`` of its words do.
-    Other lines stay as they
+    Lines of fewer than ``min_words`` words must be equal. Other lines stay as they
     are, in order. Null and empty texts stay so; repeated rows count as one
     document and are cleaned alike; an input column ``n_dropped_lines`` is replaced.
     """
