@@ -119,6 +119,14 @@ def test_short_lines_are_dropped_by_document_counts_alone(spark):
     assert cleaned == [f"{made_up(i)}\nborn {1900 + i}\n}}" for i in range(12)]
 
 
+def test_boilerplate_of_one_leaf_is_not_outvoted(spark):
+    """Three made-up notices begin alike and are as long; ordinary lines outnumber them."""
+    notices = ["this page was written by members of our club", "this page was last changed on a rainy day",
+               "this page was printed for readers without any screen"]
+    cleaned = clean_lines(spark, [f"{made_up(i)}\n{notices[i % 3]}\nthis page was {made_up(900 + i, 6)}" for i in range(45)])
+    assert cleaned == [f"{made_up(i)}\nthis page was {made_up(900 + i, 6)}" for i in range(45)]
+
+
 def test_languages_are_told_apart_on_unseen_text():
     english, german = "the house and the garden of the man", "das haus und der garten von dem mann"
     vectors = np.stack([languages.count_ngrams(f"{t} {i}") for i in range(40) for t in (english, german)])

@@ -1,8 +1,8 @@
 """Boilerplate lines found through a template tree of fixed depth.
 
 Lines go down a tree: first by their number of words, then by their leading words,
-with words that hold a digit taken as variable. A leaf that enough documents reach
-gets a template: the words that most of its lines share at each place. Lines that fit
+with words that hold a digit taken as variable. In a leaf that enough documents reach,
+each line proposes a template: the words it shares with most others. Lines that fit
 a template found in enough unrelated documents are boilerplate.
 """
 
@@ -61,17 +61,24 @@ def in_enough(rows: DataFrame, key: str, group: str, least: int) -> DataFrame:
     return rows.select(key, group).distinct().groupBy(key).count().where(F.col("count") >= least).select(key)
 
 
-def leaf_templates(kinds: DataFrame) -> DataFrame:
+def leaf_templates(kinds: DataFrame, min_documents: int, min_match: float) -> DataFrame:
     """Templates of each leaf: the fixed words with their places and counts, rarest first.
 
-    It holds the words that most lines of the leaf share.
+    One holds the words that most lines of the leaf share. Each line also proposes its
+    own words that are at least as frequent as ``min_match`` of them, so a rare wording
+    is not outvoted; proposals that too few lines make are dropped.
     """
     tokens = kinds.select("leaf", "kind", "n", F.posexplode("words").alias("place", "word"))
     votes = tokens.groupBy("leaf", "place", "word").agg(F.sum("n").alias("votes"))
     word = F.struct("votes", "place", "word")
     most = votes.groupBy("leaf", "place").agg(F.sum("votes").alias("all"), F.max(word).alias("top")).groupBy("leaf").agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list(F.when(2 * F.col("top.votes") > F.col("all"), F.col("top")))).alias("fixed"))
-    return most.withColumn("template", F.xxhash64("leaf", "fixed"))
+    own = tokens.join(votes, ["leaf", "place", "word"]).groupBy("leaf", "kind", "n").agg(
+        F.count("*").alias("size"), F.sort_array(F.collect_list(word)).alias("w"))
+    least = F.get("w", F.col("size") - needed(F.col("size"), min_match))["votes"]
+    proposed = own.withColumn("least", least).withColumn("fixed", F.filter("w", lambda x: x["votes"] >= F.col("least"))).groupBy(
+        "leaf", "size", "fixed").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
+    return most.unionByName(proposed.select(*most.columns)).distinct().withColumn("template", F.xxhash64("leaf", "fixed"))
 
 
 def needed(size: Column, min_match: float) -> Column:
@@ -119,7 +126,7 @@ def boilerplate_lines(docs: DataFrame, depth: int, min_words: int, min_documents
         words(F.col("line")), lambda w: F.when(F.size(w) >= min_words, F.transform(w, _mask)).otherwise(w)))
     likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).drop("line").checkpoint()
     kinds = likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")).checkpoint()
-    fits = fitting(kinds, leaf_templates(kinds), min_match)
+    fits = fitting(kinds, leaf_templates(kinds, min_documents, min_match), min_match)
     held = likely.drop("leaf", "words").join(fits, "kind").checkpoint()
     return unrelated(held, min_documents).select("doc", "at").distinct()
 
