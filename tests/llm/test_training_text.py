@@ -92,6 +92,16 @@ def test_only_lines_in_different_surroundings_are_boilerplate(spark):
     assert all(cleaned[100 + i].n_dropped_lines == 0 for i in range(12))
 
 
+def test_license_notices_are_told_apart_by_version_and_kind(spark):
+    gpl, by = "Licensed under the GNU {}General Public License{} version {}", "Licensed under a Creative Commons Attribution{} 4.0 International License"
+    cases = {gpl.format("", ",", 3): "gpl-3.0", gpl.format("", "", 2): "", gpl.format("Lesser ", "", 3): "",
+             by.format(""): "cc-by-4.0", by.format("-NonCommercial"): "", by.format("-ShareAlike"): "",
+             "Licensed under the GNU General Public License v3": "gpl-3.0"}
+    table = spark.createDataFrame(list(enumerate(f"some words {t} and more" for t in cases)), "doc_id long, text string")
+    found = {r.doc_id: set(r.labels.split(",")) & {"gpl-3.0", "cc-by-4.0"} for r in licenses.find_licenses(table).collect()}
+    assert [found[i] for i in range(len(cases))] == [{x} - {""} for x in cases.values()]
+
+
 def clean_lines(spark, texts):
     rows = list(enumerate(texts))
     cleaned = line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()
