@@ -102,6 +102,25 @@ def test_license_notices_are_told_apart_by_version_and_kind(spark):
     assert [found[i] for i in range(len(cases))] == [{x} - {""} for x in cases.values()]
 
 
+def capital_q_network():
+    """A network set by hand that takes every Q for a secret."""
+    net = secret_scan.SecretNetwork(np.zeros((secret_scan.REACH, 128, 1)), np.zeros(1), np.ones(1), scale=(20.0, -10.0))
+    net.filters[2][secret_scan.encode_window("", "Q", "")[secret_scan.BEFORE], 0] = 1
+    return net
+
+
+def network_spans(spark, texts):
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = secret_scan.find_secrets(table, capital_q_network()).collect()
+    return [[(s["start"], s["end"]) for s in r.secrets] for r in sorted(rows, key=lambda r: r.doc_id)]
+
+
+def test_secrets_are_found_anywhere_in_a_long_run(spark):
+    """Made-up paths with and without a key at the end or in the middle."""
+    path = "folder1/" * 30
+    assert network_spans(spark, [path + "kQ7", path, path + "Q" + path]) == [[(0, 243)], [], [(0, 481)]]
+
+
 def clean_lines(spark, texts):
     rows = list(enumerate(texts))
     cleaned = line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()

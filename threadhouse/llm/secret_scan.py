@@ -68,6 +68,13 @@ def encode_window(before: str, value: str, after: str) -> bytes:
     return bytes(codes)
 
 
+def run_windows(text: str, start: int, end: int) -> list[bytes]:
+    """Windows over a whole run, each overlapping half of the one before."""
+    last = max(start, end - INSIDE)
+    return [encode_window(text[max(0, at - BEFORE) : at], text[at : min(end, at + INSIDE)], text[at + INSIDE : at + INSIDE + AFTER]
+                          if at + INSIDE < end else text[end : end + AFTER]) for at in (*range(start, last, INSIDE // 2), last)]
+
+
 @dataclass
 class SecretNetwork:
     """One convolution over characters, the strongest response of each filter, one output."""
@@ -176,7 +183,8 @@ def find_secrets(docs: DataFrame, network: SecretNetwork | None) -> DataFrame:
     """Add ``secrets`` to every document: kind, start, end and score of each span.
 
     Places count code points, the end is exclusive, and spans are ordered by start,
-    then kind. The network only adds spans where no pattern matched. A null or empty
+    then kind. The network only adds spans where no pattern matched; a long run has
+    the score of its most suspicious part. A null or empty
     text has none; repeated rows get equal results; an input column ``secrets`` is
     replaced.
     """
@@ -189,12 +197,14 @@ def find_secrets(docs: DataFrame, network: SecretNetwork | None) -> DataFrame:
             found.append([{"kind": kind, "start": s, "end": e, "score": 1.0} for s, e, kind in spans])
             for s, e in candidate_runs(text) if network and text else []:
                 if not any(a < e and s < b for a, b, _ in spans):
-                    windows.append(encode_window(text[max(0, s - BEFORE) : s], text[s:e], text[e : e + AFTER]))
-                    owners.append((k, s, e))
-        if windows:
-            for (k, s, e), score in zip(owners, network.score(windows), strict=True):
-                if score >= network.threshold:
-                    found[k].append({"kind": MODEL_KIND, "start": s, "end": e, "score": float(score)})
+                    owners.append((k, s, e, len(windows)))
+                    windows += run_windows(text, s, e)
+            if owners and (len(windows) >= 4096 or k == len(texts) - 1):
+                best = np.maximum.reduceat(network.score(windows), [first for *_, first in owners])
+                for (at, s, e, _), score in zip(owners, best, strict=True):
+                    if score >= network.threshold:
+                        found[at].append({"kind": MODEL_KIND, "start": s, "end": e, "score": float(score)})
+                windows, owners = [], []
         return pd.Series([sorted(spans, key=lambda x: (x["start"], KINDS.index(x["kind"]))) for spans in found])
 
     return drop_clashing(docs, ["secrets"]).withColumn("secrets", scan("text"))
