@@ -121,6 +121,11 @@ def test_secrets_are_found_anywhere_in_a_long_run(spark):
     assert network_spans(spark, [path + "kQ7", path, path + "Q" + path]) == [[(0, 243)], [], [(0, 481)]]
 
 
+def test_short_runs_and_runs_of_letters_are_judged_too(spark):
+    """Made-up passwords that no pattern names."""
+    assert network_spans(spark, ["pwd: xk29fQq8zt", "pin abcQef", "a garden"]) == [[(5, 15)], [(4, 10)], []]
+
+
 def clean_lines(spark, texts):
     rows = list(enumerate(texts))
     cleaned = line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()

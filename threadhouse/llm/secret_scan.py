@@ -1,7 +1,7 @@
 """Secrets in text: fixed patterns, and a small character network for the rest.
 
 Patterns find assigned passwords, access keys and long hexadecimal strings. Every
-other long run with digits and letters is a candidate that a convolutional network
+other run of six or more characters is a candidate that a convolutional network
 judges together with the characters around it. The network learns from what the
 patterns found; its scores are calibrated and its threshold keeps a wanted recall.
 """
@@ -28,7 +28,7 @@ ASSIGN = re.compile(
 ASSIGN_NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+RUN = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 KINDS = ("assign", "access", "hex", "network")
 MODEL_KIND = "network"
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
@@ -36,6 +36,7 @@ SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 #: Characters seen before, inside (its start) and after a candidate.
 BEFORE, INSIDE, AFTER = 24, 48, 8
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-.:\"' \n"
+CODES = bytes(1 + ALPHABET.find(chr(c).lower()) + (64 if 65 <= c <= 90 else 0) for c in range(128)) + bytes(128)
 FILTERS, REACH = 24, 5
 
 
@@ -52,9 +53,8 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def candidate_runs(text: str) -> list[tuple[int, int]]:
-    """Long unbroken runs that hold a letter and a digit."""
-    return [m.span() for m in RUN.finditer(text)
-            if not m[0].isalpha() and re.search(r"\d", m[0]) and re.search(r"[A-Za-z]", m[0])]
+    """Unbroken runs of six or more characters, ordinary words among them."""
+    return [m.span() for m in RUN.finditer(text)]
 
 
 def encode_window(before: str, value: str, after: str) -> bytes:
@@ -64,8 +64,7 @@ def encode_window(before: str, value: str, after: str) -> bytes:
     the window are padded separately, so the value always begins at one place.
     """
     text = before[-BEFORE:].rjust(BEFORE, "\0") + value[:INSIDE].ljust(INSIDE, "\0") + after[:AFTER].ljust(AFTER, "\0")
-    codes = [0 if c == "\0" else 1 + ALPHABET.find(c.lower()) + (64 if "A" <= c <= "Z" else 0) for c in text]
-    return bytes(codes)
+    return text.encode("ascii", "replace").translate(CODES)
 
 
 def run_windows(text: str, start: int, end: int) -> list[bytes]:
@@ -121,6 +120,7 @@ def fit_network(windows: list[bytes], secret: np.ndarray, recall: float = 0.98,
             net.shift -= rate * back.sum(0)
             for k in range(REACH):
                 np.subtract.at(net.filters[k], (np.take_along_axis(x, at + k, 1), np.arange(FILTERS)), 4 * rate * back)
+    net.filters, net.shift, net.output = (x.astype(np.float32) for x in (net.filters, net.shift, net.output))
     raw, truth = net.logits(codes[held]), secret[held].astype(float)
     a, b = 1.0, 0.0
     for _ in range(300):
@@ -134,12 +134,12 @@ def fit_network(windows: list[bytes], secret: np.ndarray, recall: float = 0.98,
 
 
 def labelled_windows(docs: DataFrame) -> DataFrame:
-    """Windows around pattern findings (secret) and around ordinary long words (not).
+    """Windows around pattern findings (secret) and around ordinary words (not).
 
     Half of the findings lose what stands around them, so that the network also
     learns the look of a secret by itself.
     """
-    plain = re.compile(r"[^\s]{8,}")
+    plain = re.compile(r"[^\s]{6,}")
 
     def collect(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
