@@ -126,6 +126,13 @@ def test_short_runs_and_runs_of_letters_are_judged_too(spark):
     assert network_spans(spark, ["pwd: xk29fQq8zt", "pin abcQef", "a garden"]) == [[(5, 15)], [(4, 10)], []]
 
 
+def test_secret_threshold_keeps_the_recall_where_classes_overlap():
+    """Made-up windows that all look alike, a quarter of the held-out ones secret."""
+    windows = [secret_scan.encode_window("", "abc123", "")] * 200
+    net = secret_scan.fit_network(windows, np.isin(np.arange(200) % 20, (0, 4)))
+    assert 0 < net.threshold < 0.5 and 0 < net.precision < 0.5
+
+
 def clean_lines(spark, texts):
     rows = list(enumerate(texts))
     cleaned = line_templates.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string")).collect()

@@ -84,6 +84,7 @@ class SecretNetwork:
     bias: float = 0.0
     scale: tuple[float, float] = (1.0, 0.0)
     threshold: float = 0.5
+    precision: float | None = None  # on held-out rows, at the threshold
 
     def respond(self, codes: np.ndarray) -> np.ndarray:
         width = codes.shape[1] - REACH + 1
@@ -127,9 +128,11 @@ def fit_network(windows: list[bytes], secret: np.ndarray, recall: float = 0.98,
         miss = 1 / (1 + np.exp(-np.clip(a * raw + b, -30, 30))) - truth
         a, b = a - 0.05 * ((miss * raw).mean() + 0.01 * (a - 1)), b - 0.05 * miss.mean()
     net.scale = (a, b)
-    good = net.score([w for w, h, s in zip(windows, held, secret, strict=True) if h and s])
-    # The highest threshold that keeps the recall, but never one where a "no" is likelier.
-    net.threshold = max(0.5, float(np.quantile(good, 1 - recall))) if len(good) else 0.5
+    scores, truth = net.score([w for w, h in zip(windows, held, strict=True) if h]), secret[held]
+    if truth.any():
+        # The highest threshold that keeps the recall, whatever precision it gives.
+        net.threshold = float(np.quantile(scores[truth], 1 - recall, method="lower"))
+        net.precision = float(truth[scores >= net.threshold].mean())
     return net
 
 
