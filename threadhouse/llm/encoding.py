@@ -8,10 +8,13 @@ comes from one true encoding, and that makes the whole sequence the true one.
 
 from __future__ import annotations
 
+import ctypes
 import os
 import re
 import sys
+import time
 from collections.abc import Iterable, Iterator
+from threading import Thread
 
 import numpy as np
 import pandas as pd
@@ -25,8 +28,12 @@ ship_by_value(__name__)
 
 #: Texts of more characters are cut into pieces of this many.
 PIECE = 16_384
-#: Words kept with their ids; longer words are encoded afresh.
-CACHED_WORDS, LONGEST_CACHED = 500_000, 64
+#: Bytes of encoded words that a worker keeps, half of them since the last sweep; longer words are encoded afresh.
+CACHE_BYTES, LONGEST_CACHED = 96 << 20, 64
+#: A worker gives its encoded words up after so many seconds without a text.
+IDLE_SECONDS = 2.0
+#: What an entry takes besides its word and ids, and an entry with places in all.
+ENTRY_BYTES, PLACED_BYTES = 180, 400
 WORD, WHITE, WORD_END = (re.compile(p) for p in (r"[^\x20\x09-\x0D]+", r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]*"))
 #: What is kept of an encoded piece; see encode_piece.
 PARTS = ["head", "ids", "tail", "solid"]
@@ -47,21 +54,30 @@ class WordCoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.packed: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
+        self.room, self.used = CACHE_BYTES // 2, time.monotonic()
         self.placed: dict[str, np.ndarray] = {}
 
     def ids(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
-        found, parts = self.packed, text.encode("utf-8", "surrogatepass").split()
-        new = [w for w in set(parts) if w not in found]
-        if len(found) + len(new) > CACHED_WORDS:
-            found.clear()
-            new = list(set(parts))
+        found, parts, new = self.packed, text.encode("utf-8", "surrogatepass").split(), []
+        self.used = time.monotonic()
+        for word in [w for w in set(parts) if w not in found]:
+            if word in self.older:
+                found[word] = self.older[word]
+                self.room -= len(word) + len(found[word]) + ENTRY_BYTES
+            else:
+                new.append(word)
         coded = self.tokenizer.encode_batch_fast([w.decode("utf-8", "surrogatepass") for w in new], add_special_tokens=False)
         found.update((w, np.array(c.ids, dtype="<u4").tobytes()) for w, c in zip(new, coded, strict=True))
         joined = b"".join(map(found.__getitem__, parts))
-        for w in new:
-            if len(w) > LONGEST_CACHED:
-                del found[w]
+        for word in new:
+            if len(word) > LONGEST_CACHED:
+                del found[word]
+            else:
+                self.room -= len(word) + len(found[word]) + ENTRY_BYTES
+        if self.room < 0:  # words not met again since the last sweep go
+            self.packed, self.older, self.room = {}, found, CACHE_BYTES // 2
         return joined
 
     def tokens(self, text: str) -> np.ndarray:
@@ -75,7 +91,7 @@ class WordCoder:
                 row = np.array([(s, e, i) for (s, e), i in zip(coded.offsets, coded.ids, strict=True)], dtype=np.int64)
                 row = row.reshape(-1, 3)
                 if len(chars) <= LONGEST_CACHED:
-                    if len(self.placed) >= CACHED_WORDS:
+                    if len(self.placed) * PLACED_BYTES >= CACHE_BYTES // 4:
                         self.placed.clear()
                     self.placed[chars] = row
             rows.append(row + (word.start(), word.start(), 0))
@@ -85,6 +101,16 @@ class WordCoder:
         return self.tokenizer.decode(np.frombuffer(packed, dtype="<u4").tolist(), skip_special_tokens=False)
 
 
+def forget_when_idle(coders: dict[str, WordCoder]) -> None:
+    """Empty ``coders`` once none was used for a while, so that later stages have the memory."""
+    while any(time.monotonic() - coder.used < IDLE_SECONDS for coder in list(coders.values())):
+        time.sleep(IDLE_SECONDS / 4)
+    coders.clear()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # hands freed memory back where the C library can
+    if trim:
+        trim(0)
+
+
 class SharedCoder:
     """A coder that travels as its definition and is built once in each worker."""
 
@@ -102,6 +128,7 @@ class SharedCoder:
             if self.definition not in coders:
                 coders.clear()
                 coders[self.definition] = WordCoder(self.definition)
+                Thread(target=forget_when_idle, args=(coders,), daemon=True).start()
             self.built = coders[self.definition]
         return self.built
 
