@@ -3,7 +3,8 @@
 Patterns find assigned passwords, access keys and long hexadecimal strings. Every
 other run of six or more characters is a candidate that a convolutional network
 judges together with the characters around it. The network learns from what the
-patterns found; its scores are calibrated and its threshold keeps a wanted recall.
+patterns found and from made-up keys put into ordinary text; its scores are
+calibrated and its threshold keeps a wanted recall.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ BEFORE, INSIDE, AFTER = 24, 48, 8
 ALPHABET = "abcdefghijklmnopqrstuvwxyz0123456789+/_=-.:\"' \n"
 CODES = bytes(1 + ALPHABET.find(chr(c).lower()) + (64 if 65 <= c <= 90 else 0) for c in range(128)) + bytes(128)
 FILTERS, REACH = 24, 5
+#: Long texts are judged in parts of about this many characters.
+SEGMENT = 2_048
 
 
 def pattern_spans(text: str) -> list[tuple[int, int, str]]:
@@ -93,12 +96,61 @@ class SecretNetwork:
     def logits(self, codes: np.ndarray) -> np.ndarray:
         return np.maximum(self.respond(codes).max(1), 0) @ self.output + self.bias
 
+    def calibrate(self, raw: np.ndarray) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.scale[0] * raw + self.scale[1], -30, 30)))
+
+    def score_runs(self, text: str, runs: list[tuple[int, int]]) -> np.ndarray:
+        """For each run the score of its most suspicious window, as ``score`` has it for ``run_windows``.
+
+        The text is convolved once; windows take their strongest responses from there. Only
+        where a short run's padding begins and ends do windows have positions of their own.
+        """
+        counts = np.array([max(0, -(-(end - start - INSIDE) // (INSIDE // 2))) + 1 for start, end in runs])
+        owner = np.repeat(np.arange(len(runs)), counts)
+        start, end = np.array(runs, dtype=np.int64)[owner].T
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+        at = np.minimum(start + step * (INSIDE // 2), np.maximum(start, end - INSIDE))
+        size = np.minimum(end - at, INSIDE)
+        codes = np.frombuffer(bytes(BEFORE) + text.encode("ascii", "replace").translate(CODES) + bytes(AFTER + REACH), np.uint8)
+        raw = np.concatenate([self._window_logits(codes, at[part], size[part]) for part in np.split(
+            np.arange(len(at)), np.flatnonzero(np.diff(at // SEGMENT)) + 1)])
+        return np.maximum.reduceat(self.calibrate(raw), np.cumsum(counts) - counts)
+
+    def _window_logits(self, codes: np.ndarray, at: np.ndarray, size: np.ndarray) -> np.ndarray:
+        """Outputs for windows around ``codes[at + BEFORE:]``, ordered by place."""
+        first = at[0]
+        codes = codes[first : at[-1] + BEFORE + INSIDE + AFTER + REACH]
+        at, whole = at - first, size == INSIDE
+        parts = [np.take(f, codes, axis=0, mode="clip") for f in self.filters]  # what each place of a filter adds
+        width = len(codes) - REACH + 1
+        response = sum(part[k : k + width] for k, part in enumerate(parts)) + self.shift
+        stop = at + BEFORE + size - REACH + 1 + np.where(whole, AFTER, 0)
+        top = np.maximum.reduceat(response, np.stack([at, stop], axis=1).ravel())[::2]
+        short = np.flatnonzero(~whole)
+        if len(short):
+            end, gap, best = at[short] + BEFORE + size[short], INSIDE - size[short], top[short]
+            for k in range(AFTER - REACH + 1):
+                np.maximum(best, response[end + k], out=best)
+            padding = np.cumsum(np.insert(self.filters[:, 0], 0, 0, axis=0), axis=0)
+            for k in range(REACH - 1):  # k + 1 characters before the padding, and as many after it
+                inner = sum(parts[i][end - 1 - k + i] for i in range(k + 1)) + (padding[REACH] - padding[k + 1])
+                outer = sum(parts[REACH - 1 - k + i][end + i] for i in range(k + 1)) + padding[REACH - 1 - k]
+                np.maximum(best, np.maximum(inner, outer) + self.shift, out=best)
+            np.maximum(best, padding[REACH] + self.shift, out=best)
+            for i in np.flatnonzero(gap < REACH):  # both edges meet within the reach
+                edge = np.insert(codes[end[i] + np.arange(1 - REACH, REACH - 1)], [REACH - 1] * gap[i], 0)
+                best[i] = np.maximum(self.respond(edge[None])[0].max(0), top[short[i]])
+                for k in range(AFTER - REACH + 1):
+                    np.maximum(best[i], response[end[i] + k], out=best[i])
+            top[short] = best
+        return np.maximum(top, 0) @ self.output + self.bias
+
     def score(self, windows: list[bytes]) -> np.ndarray:
         """Calibrated probability that each window holds a secret."""
         parts = [np.frombuffer(b"".join(windows[i : i + 256]), np.uint8).reshape(-1, BEFORE + INSIDE + AFTER)
                  for i in range(0, len(windows), 256)]
         raw = np.concatenate([self.logits(p) for p in parts]) if parts else np.zeros(0)
-        return 1 / (1 + np.exp(-np.clip(self.scale[0] * raw + self.scale[1], -30, 30)))
+        return self.calibrate(raw)
 
 
 def fit_network(windows: list[bytes], secret: np.ndarray, recall: float = 0.98, epochs: int = 12) -> SecretNetwork:
@@ -166,10 +218,39 @@ def labelled_windows(docs: DataFrame) -> DataFrame:
     return texts.mapInPandas(collect, "codes binary, secret boolean")
 
 
-def train_network(labelled: DataFrame, per_class: int = 1500) -> SecretNetwork | None:
-    """Fit on a bounded sample: at most ``per_class`` windows with and without a secret.
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+#: Made-up keys to learn from, by kind: alphabets whose runs of random length, joined, form a key.
+KEY_KINDS = {
+    "password": [(LOWER + UPPER + DIGITS, 8, 16)],
+    "word with digits": [(UPPER, 1, 1), (LOWER, 4, 9), (DIGITS, 2, 6)],
+    "base64": [(LOWER + UPPER + DIGITS + "+/", 22, 60), ("=", 0, 2)],
+    "upper-case code": [(UPPER + DIGITS, 12, 32)],
+    "prefixed key": [(LOWER, 2, 4), ("_-", 1, 1), (LOWER + UPPER + DIGITS, 20, 40)],
+    "grouped hex": [(DIGITS + "abcdef", 8, 8), *[("-", 1, 1), (DIGITS + "abcdef", 4, 4)] * 3, ("-", 1, 1), (DIGITS + "abcdef", 12, 12)],
+    "short hex": [(DIGITS + "abcdef", 12, 23)],
+    "mixed letters": [(LOWER + UPPER, 12, 32)],
+}
+
+
+def made_up_key(kind: str, draw: np.random.Generator) -> str:
+    """A random key of one of ``KEY_KINDS``."""
+    return "".join("".join(draw.choice(list(letters), draw.integers(least, most + 1))) for letters, least, most in KEY_KINDS[kind])
+
+
+def planted_windows(windows: list[bytes], kinds: list[str], count: int, seed: int = 2) -> list[bytes]:
+    """Made-up keys of the given kinds in place of the words that ``windows`` hold."""
+    draw, planted = np.random.default_rng(seed), []
+    for i in range(count):
+        around, key = windows[i % len(windows)], made_up_key(kinds[i % len(kinds)], draw)
+        planted.append(around[:BEFORE] + encode_window("", key, "")[BEFORE : BEFORE + INSIDE] + around[BEFORE + INSIDE :])
+    return planted
+
+
+def train_network(labelled: DataFrame, per_class: int = 4000, kinds: list[str] | None = None) -> SecretNetwork | None:
+    """Fit on a bounded sample: at most ``per_class`` labelled windows with and without a secret.
 
-    The sample is drawn by a hash, the same on every run. None unless both kinds occur.
+    As many windows get a made-up key of ``kinds`` (all of ``KEY_KINDS`` by default), since patterns
+    find few kinds. The sample is drawn by a hash, the same on every run. None unless both labels occur.
     """
     rows = []
     distinct = labelled.groupBy("codes", "secret").count()
@@ -178,8 +259,11 @@ def train_network(labelled: DataFrame, per_class: int = 1500) -> SecretNetwork |
     truth = np.array([r["secret"] for r in rows], dtype=bool)
     if not truth.any() or truth.all():
         return None
-    order = np.random.default_rng(1).permutation(len(rows))
-    return fit_network([bytes(rows[i]["codes"]) for i in order], truth[order])
+    windows = [bytes(r["codes"]) for r in rows]
+    planted = planted_windows([w for w, t in zip(windows, truth, strict=True) if not t], kinds or list(KEY_KINDS), per_class)
+    windows, truth = windows + planted, np.append(truth, np.ones(len(planted), dtype=bool))
+    order = np.random.default_rng(1).permutation(len(windows))
+    return fit_network([windows[i] for i in order], truth[order])
 
 
 def find_secrets(docs: DataFrame, network: SecretNetwork | None) -> DataFrame:
@@ -194,20 +278,17 @@ def find_secrets(docs: DataFrame, network: SecretNetwork | None) -> DataFrame:
 
     @F.pandas_udf(SPANS)
     def scan(texts: pd.Series) -> pd.Series:
-        found, windows, owners = [], [], []
-        for k, text in enumerate(texts):
+        found = []
+        for text in texts:
             spans = pattern_spans(text) if text else []
             found.append([{"kind": kind, "start": s, "end": e, "score": 1.0} for s, e, kind in spans])
-            for s, e in candidate_runs(text) if network and text else []:
-                if not any(a < e and s < b for a, b, _ in spans):
-                    owners.append((k, s, e, len(windows)))
-                    windows += run_windows(text, s, e)
-            if owners and (len(windows) >= 4096 or k == len(texts) - 1):
-                best = np.maximum.reduceat(network.score(windows), [first for *_, first in owners])
-                for (at, s, e, _), score in zip(owners, best, strict=True):
-                    if score >= network.threshold:
-                        found[at].append({"kind": MODEL_KIND, "start": s, "end": e, "score": float(score)})
-                windows, owners = [], []
+            runs = candidate_runs(text) if network and text else []
+            if spans:
+                runs = [(s, e) for s, e in runs if not any(a < e and s < b for a, b, _ in spans)]
+            if runs:
+                scores = network.score_runs(text, runs)
+                found[-1] += [{"kind": MODEL_KIND, "start": runs[i][0], "end": runs[i][1], "score": float(scores[i])}
+                              for i in np.flatnonzero(scores >= network.threshold)]
         return pd.Series([sorted(spans, key=lambda x: (x["start"], KINDS.index(x["kind"]))) for spans in found])
 
     return drop_clashing(docs, ["secrets"]).withColumn("secrets", scan("text"))
