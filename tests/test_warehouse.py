@@ -85,6 +85,30 @@ def test_reports_from_dump_lines_match_sql(spark, data_dir):
     assert_same(dumps.reports_from_dump_lines_job(spark, data_dir), dumps.REPORTS_FROM_DUMP_LINES_SQL, data_dir)
 
 
+@pytest.mark.parametrize("data_dir", sample_dirs())
+def test_reports_from_dumps_match_sql(spark, data_dir):
+    assert_same(dumps.reports_from_dumps_job(spark, data_dir), dumps.REPORTS_FROM_DUMPS_SQL, data_dir)
+
+
+def test_loading_an_older_month_again_keeps_later_names(spark, tmp_path):
+    """Made-up records of a community that is renamed in July."""
+    def row(kind, month, name):
+        return (f"t{3 if kind == 'RS' else 1}_{month}", f"{kind}_{month}", "ann", 1433166331, 1, 1, name, "t5_1", "t3_x", "t3_x")
+
+    schema = ("name string, dump_file string, author string, created_utc long, num_comments long, score long, "
+              "subreddit string, subreddit_id string, link_id string, parent_id string")
+    names = [("2015-06", "tea"), ("2015-07", "Tea")]
+    for table, kind in (("post_records", "RS"), ("comment_records", "RC")):
+        spark.createDataFrame([row(kind, *n) for n in names], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    spark.createDataFrame([("old", "t5_1"), ("other", None)], "subreddit string, subreddit_id string").write.parquet(
+        f"{tmp_path}/community_snapshot.parquet")
+    root, found = str(tmp_path / "warehouse"), []
+    for month in ("2015-06", "2015-07", "2015-06"):
+        warehouse.load_month(spark, str(tmp_path), root, month)
+        found.append(sorted(r.subreddit for r in warehouse.Warehouse(spark, root).communities().collect()))
+    assert found == [["other", "tea"], ["Tea", "other"], ["Tea", "other"]]
+
+
 def test_dump_lines_reach_both_reports(spark):
     # Made-up dump lines: 1433166331 is 2015-06-01 13:45:31 UTC.
     post = '{"name": "t3_%s", "author": "%s", "created_utc": 1433166331, "score": %d, "subreddit": "tea", "subreddit_id": "t5_1"}'

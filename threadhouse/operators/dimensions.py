@@ -69,6 +69,25 @@ def upsert_subreddits(target: DataFrame, delta: DataFrame) -> DataFrame:
     )
 
 
+def merge_communities(current: DataFrame, delta: DataFrame) -> DataFrame:
+    """Merge distinct dated community pairs; per id the pairs of the latest ``month`` stay.
+
+    Equal months are joined, so a month may arrive in parts, in any order and repeatedly.
+    Rows with a NULL id never match and accumulate; a NULL month is earlier than any other.
+    """
+    has_id = F.col("subreddit_id").isNotNull()
+    newest = delta.where(has_id).groupBy("subreddit_id").agg(F.max("month").alias("newest"))
+    held = current.where(has_id).groupBy("subreddit_id").agg(F.max("month").alias("held"))
+    arriving = delta.join(newest, "subreddit_id", "left").join(held, "subreddit_id", "left").where(
+        ~has_id | ((F.col("month") == F.col("newest")) & (F.col("held").isNull() | (F.col("month") >= F.col("held"))))
+    ).select(*current.columns)
+    kept = current.join(newest, "subreddit_id", "left").where(
+        ~has_id | F.col("newest").isNull() | (F.col("month") >= F.col("newest"))).select(*current.columns)
+    # A replayed batch brings rows that are there already.
+    same = [F.col(f"k.{c}").eqNullSafe(F.col(f"n.{c}")) for c in current.columns]
+    return kept.alias("k").join(arriving.alias("n"), same, "left_anti").unionByName(arriving)
+
+
 def attach_author_id(fact: DataFrame, authors: DataFrame) -> DataFrame:
     """Swap ``author`` for the dimension's ``author_id`` by an inner join.
 

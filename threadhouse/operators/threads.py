@@ -25,16 +25,13 @@ MAX_LABEL_ROUNDS = 10_000
 
 
 def first_rows(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
-    """One row per ``key``: ``cols`` taken from its row with the least ``dump_file``.
+    """One row per ``key`` with each of ``cols`` from its rows with the least ``dump_file``.
 
-    Rows of one name normally agree; when rows of the same dump differ, values
-    that are present win over NULLs, then the least value.
+    Rows of one name normally agree; when rows of the same dump differ, every column takes
+    its own least value that is present.
     """
-    fields = [F.col("dump_file")]
-    for c in cols:
-        fields += [F.col(c).isNull().alias(f"{c}_missing"), F.col(c)]
-    best = F.min(F.struct(*fields)).alias("first")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"first.{c}").alias(c) for c in cols])
+    return df.groupBy(key).agg(*[
+        F.min(F.struct("dump_file", F.col(c).isNull().alias("missing"), F.col(c).alias("value")))["value"].alias(c) for c in cols])
 
 
 def reply_pairs(comments: DataFrame, posts: DataFrame) -> DataFrame:

@@ -22,10 +22,10 @@ def reply_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _NODES_SQL = """
-cn AS (SELECT name, min({'d': dump_file, 'an': author IS NULL, 'a': author, 'pn': parent_id IS NULL, 'p': parent_id}) AS f FROM comment_records GROUP BY name),
-c AS (SELECT name, f.a AS author, f.p AS parent_id FROM cn),
-pn AS (SELECT name, min({'d': dump_file, 'an': author IS NULL, 'a': author}) AS f FROM post_records GROUP BY name),
-par AS (SELECT name, f.a AS author FROM pn UNION ALL SELECT name, author FROM c),
+cf AS (SELECT name, author, parent_id FROM comment_records QUALIFY dump_file = min(dump_file) OVER (PARTITION BY name)),
+c AS (SELECT name, min(author) AS author, min(parent_id) AS parent_id FROM cf GROUP BY name),
+pf AS (SELECT name, author FROM post_records QUALIFY dump_file = min(dump_file) OVER (PARTITION BY name)),
+par AS (SELECT name, min(author) AS author FROM pf GROUP BY name UNION ALL SELECT name, author FROM c),
 pairs AS (
   SELECT c.author, par.author AS parent_author, count(*) AS replies
   FROM c JOIN par ON c.parent_id = par.name
@@ -43,8 +43,8 @@ def thread_depth_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 _DEPTH_SQL = """
-n AS (SELECT name, min({'d': dump_file, 'pn': parent_id IS NULL, 'p': parent_id, 'ln': link_id IS NULL, 'l': link_id}) AS f FROM comment_records GROUP BY name),
-nodes AS (SELECT name, f.p AS parent_id, f.l AS link_id FROM n),
+n AS (SELECT name, parent_id, link_id FROM comment_records QUALIFY dump_file = min(dump_file) OVER (PARTITION BY name)),
+nodes AS (SELECT name, min(parent_id) AS parent_id, min(link_id) AS link_id FROM n GROUP BY name),
 t(name, depth, root_id) AS (
   SELECT name, 1, parent_id FROM nodes WHERE starts_with(parent_id, 't3_')
   UNION ALL

@@ -56,11 +56,12 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    On a local master with the setting unset (tests, laptops) a fresh
-    temporary folder is created and registered as the checkpoint folder.
-    On a cluster the setting must name shared storage, so it is required.
+    With the setting unset, the folder that the application registered with
+    ``setCheckpointDir`` counts. Where there is none, a local master (tests,
+    laptops) gets a fresh temporary folder; on a cluster that is an error,
+    since the folder must be on shared storage.
     """
-    root = _conf(spark, "spark.checkpoint.dir")
+    root = _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     master = _conf(spark, "spark.master") or ""
@@ -68,20 +69,15 @@ def shared_root(spark: SparkSession) -> str:
         raise ValueError(
             "spark.checkpoint.dir must name a shared folder (for example on HDFS or an object store)"
         )
-    root = tempfile.mkdtemp(prefix="threadhouse-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="threadhouse-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a folder, and return it."""
     root = shared_root(spark)
-    try:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root
 
 

@@ -38,21 +38,6 @@ RECORD_COLUMNS = ["name", "dump_file", "author", "created_utc", "num_comments",
                   "subreddit", "subreddit_id", "link_id", "parent_id"]
 
 
-def merge_communities(current: DataFrame, delta: DataFrame) -> DataFrame:
-    """Latest-month-wins merge of distinct dated community pairs (see the module notes)."""
-    has_id = F.col("subreddit_id").isNotNull()
-    newest = delta.where(has_id).groupBy("subreddit_id").agg(F.max("month").alias("newest"))
-    held = current.where(has_id).groupBy("subreddit_id").agg(F.max("month").alias("held"))
-    arriving = delta.join(newest, "subreddit_id", "left").join(held, "subreddit_id", "left").where(
-        ~has_id | ((F.col("month") == F.col("newest")) & (F.col("held").isNull() | (F.col("month") >= F.col("held"))))
-    ).select(*current.columns)
-    kept = current.join(newest, "subreddit_id", "left").where(
-        ~has_id | F.col("newest").isNull() | (F.col("month") >= F.col("newest"))).select(*current.columns)
-    # A replayed batch brings rows that are there already.
-    same = [F.col(f"k.{c}").eqNullSafe(F.col(f"n.{c}")) for c in current.columns]
-    return kept.alias("k").join(arriving.alias("n"), same, "left_anti").unionByName(arriving)
-
-
 def record_stream(spark: SparkSession, posts_landing: str, comments_landing: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Both landing folders as one stream of raw records tagged with their kind."""
@@ -64,8 +49,8 @@ def record_stream(spark: SparkSession, posts_landing: str, comments_landing: str
 class IncrementalLoader:
     """Streaming loads into one warehouse folder with one checkpoint."""
 
-    def __init__(self, spark: SparkSession, warehouse_root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, warehouse_root: str, publish: bool = False):
+        self.spark, self.publish = spark, publish
         self.wh = Warehouse(spark, warehouse_root)
         self.checkpoint = f"{self.wh.root}/_checkpoint"
 
@@ -83,7 +68,9 @@ class IncrementalLoader:
             files.append_table(cleaning.project_comments(comments), self.wh.path("comment"), load_id)
             self.wh.add_authors(dimensions.build_authors(rows), load_id)
             delta = rows.select("subreddit", "subreddit_id", dump_month("dump_file").alias("month")).distinct()
-            versions.write_next(merge_communities(self.wh.dated_communities(), delta), self.wh.path("subreddit"))
+            versions.write_next(dimensions.merge_communities(self.wh.dated_communities(), delta), self.wh.path("subreddit"))
+            if self.publish:
+                self.wh.publish_reports(batch_id + 1)
         finally:
             rows.unpersist()
 
@@ -115,3 +102,19 @@ def incremental_load(spark: SparkSession, posts_landing: str, comments_landing:
     loader.run(stream)
     loader.wh.rebuild_reports()
     return loader.community_table()
+
+
+def incremental_reports(spark: SparkSession, posts_landing: str, comments_landing: str, warehouse_root: str,
+                        schema: StructType, snapshot: DataFrame | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load like ``incremental_load`` and return both reports, kept current while it runs.
+
+    After every micro-batch the reports are rebuilt from the whole warehouse and published
+    as one version, so readers never see one of them without the other. A batch that is
+    replayed after a failure publishes its version again.
+    """
+    loader = IncrementalLoader(spark, warehouse_root, publish=True)
+    if snapshot is not None:
+        loader.start_from(snapshot)
+    loader.run(record_stream(spark, posts_landing, comments_landing, schema, max_files_per_trigger))
+    return loader.wh.published_reports()
