@@ -33,6 +33,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     groups = near_text.link_documents(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept")).agg(
         F.count("*").alias("rows"))
+    # Saved first: its size is known then, so texts are shuffled only where it is too large to broadcast.
+    folder = new_run_dir(spark, "kept")
+    kept.write.parquet(folder)
+    kept = spark.read.parquet(folder)
     joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")))
     repeated = joined.where("rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return joined.where("rows = 1").select(*docs.columns).unionByName(repeated)
