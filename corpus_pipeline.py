@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadhouse.llm import encoding, languages, line_templates, mixing, near_text
-from threadhouse.llm.columns import read_documents
+from threadhouse.llm.columns import read_documents, small_batches
 from threadhouse.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter and those between languages."""
+    small_batches(spark)
     model = languages.train_languages(docs, ~languages.held_out_rows())
     predicted = languages.predict_languages(docs, model)
     return predicted.where((F.col("lang_pred") != languages.UNKNOWN) & ~F.col("ambiguous")).select(*docs.columns)
@@ -30,6 +31,7 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near-duplicates; documents without an id stay."""
+    small_batches(spark)
     groups = near_text.link_documents(docs)
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept")).agg(
         F.count("*").alias("rows"))
@@ -49,6 +51,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with the text they decode to."""
+    small_batches(spark)
     coded = encoding.encode_documents(docs, encoding.read_tokenizer())
     return coded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
 

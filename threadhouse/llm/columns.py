@@ -14,6 +14,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand texts to Python at most ``rows`` at a time, so that workers need little memory."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 def words(text: Column) -> Column:
     """Runs of anything but ASCII white space, in order; empty for null."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadhouse.llm.columns import drop_clashing, read_documents
+from threadhouse.llm.columns import drop_clashing, read_documents, small_batches
 from threadhouse.workers import ship_by_value
 
 ship_by_value(__name__)
@@ -296,6 +296,7 @@ def find_secrets(docs: DataFrame, network: SecretNetwork | None) -> DataFrame:
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of secrets in every document of a folder."""
+    small_batches(spark)
     docs = read_documents(spark, data_dir).select("doc_id", "text")
     found = find_secrets(docs, train_network(labelled_windows(docs)))
     base = F.filter("secrets", lambda s: s["kind"] != MODEL_KIND)
