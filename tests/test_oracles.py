@@ -47,6 +47,8 @@ CASES = {
     "author_retention_cohorts": (activity.author_retention_cohorts_job, activity.AUTHOR_RETENTION_COHORTS_SQL),
     "top_commenters_per_month": (activity.top_commenters_per_month_job, activity.TOP_COMMENTERS_PER_MONTH_SQL),
     "posters_who_comment": (activity.posters_who_comment_job, activity.POSTERS_WHO_COMMENT_SQL),
+    "active_authors_revisions": (activity.active_authors_revisions_job, activity.ACTIVE_AUTHORS_REVISIONS_SQL),
+    "activity_spikes": (activity.activity_spikes_job, activity.ACTIVITY_SPIKES_SQL),
     "dump_profile": (quality.dump_profile_job, quality.DUMP_PROFILE_SQL),
     "duplicate_records": (quality.duplicate_records_job, quality.DUPLICATE_RECORDS_SQL),
     "latest_post_versions": (quality.latest_post_versions_job, quality.LATEST_POST_VERSIONS_SQL),

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from ..functions import (
     DELETED_AUTHOR,
     char_length,
+    dump_month,
     epoch_to_time,
     hour_of_day,
     is_kept_author,
     month_key,
+    utc_date,
     weekday,
 )
 from ..functions.records import REMOVED_BODIES
@@ -277,3 +279,44 @@ def posters_who_comment(posts: DataFrame, comments: DataFrame) -> DataFrame:
         F.count(F.when((F.col("posted") == 1) & (F.col("commented") == 0), 1)).alias("only_posted"),
         F.count(F.when((F.col("posted") == 0) & (F.col("commented") == 1), 1)).alias("only_commented"),
     )
+
+
+def active_authors_revisions(comments: DataFrame) -> DataFrame:
+    """How each community's monthly active authors grew as later dumps brought late comments.
+
+    An author counts from the first dump that holds a comment of theirs for the month, so
+    every figure is a running total over dumps: ``subreddit_id, date, as_of, unique_authors, change``.
+    """
+    rows = comments.where(is_kept_author("author") & F.col("subreddit_id").isNotNull() & F.col("created_utc").isNotNull())
+    first = rows.groupBy("subreddit_id", month_key("created_utc").alias("date"), "author").agg(
+        F.min(dump_month("dump_file")).alias("as_of"))
+    added = first.groupBy("subreddit_id", "date", "as_of").agg(F.count("*").alias("change"))
+    so_far = Window.partitionBy("subreddit_id", "date").orderBy("as_of").rowsBetween(Window.unboundedPreceding, 0)
+    return added.select("subreddit_id", "date", "as_of", F.sum("change").over(so_far).alias("unique_authors"), "change")
+
+
+#: Days that a spike is compared with, and that a community must have existed before one.
+SPIKE_DAYS = 28
+
+
+def activity_spikes(comments: DataFrame, min_comments: int = 10, factor: int = 3) -> DataFrame:
+    """Days with at least ``factor`` times the usual comments of a community, and the busiest thread.
+
+    Usual is the daily average of the ``SPIKE_DAYS`` days before, days without comments
+    included. Each comment counts once a day, however often its record is repeated.
+    """
+    rows = comments.where(F.col("subreddit_id").isNotNull() & F.col("created_utc").isNotNull()).select(
+        "subreddit_id", utc_date("created_utc").alias("day"), "link_id", "name")
+    before = Window.partitionBy("subreddit_id").orderBy(F.unix_date("day"))
+    daily = rows.groupBy("subreddit_id", "day").agg(F.count_distinct("name").alias("comments")).withColumns({
+        "previous_comments": F.coalesce(F.sum("comments").over(before.rangeBetween(-SPIKE_DAYS, -1)), F.lit(0)),
+        "first_day": F.min("day").over(Window.partitionBy("subreddit_id"))})
+    spikes = daily.where((F.col("comments") >= min_comments) & (F.datediff("day", "first_day") >= SPIKE_DAYS) & (
+        SPIKE_DAYS * F.col("comments") >= factor * F.col("previous_comments"))).drop("first_day")
+    # Threads are counted on those days only.
+    threads = rows.where("link_id IS NOT NULL").join(spikes.select("subreddit_id", "day"), ["subreddit_id", "day"]).groupBy(
+        "subreddit_id", "day", "link_id").agg(F.count_distinct("name").alias("n"))
+    busiest = threads.groupBy("subreddit_id", "day").agg(F.min(F.struct((-F.col("n")).alias("n"), "link_id")).alias("top"))
+    return spikes.join(busiest, ["subreddit_id", "day"], "left").select(
+        "subreddit_id", "day", "comments", "previous_comments", F.col("top.link_id").alias("submission_id"),
+        F.coalesce(-F.col("top.n"), F.lit(0)).alias("thread_comments"))

@@ -312,3 +312,42 @@ SELECT subreddit_id, date,
        count(*) FILTER (WHERE commented AND NOT posted) AS only_commented
 FROM u GROUP BY ALL
 """
+
+
+def active_authors_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly active authors as known after each dump that changed the figure."""
+    return activity.active_authors_revisions(
+        read_comments(spark, data_dir, ["dump_file", "author", "created_utc", "subreddit_id"]))
+
+
+ACTIVE_AUTHORS_REVISIONS_SQL = f"""
+WITH r AS (
+  SELECT subreddit_id, {_MONTH} AS date, author, regexp_extract(dump_file, '(\\d{{4}}-\\d{{2}})', 1) AS dump
+  FROM comment_records WHERE {_KEPT} AND created_utc IS NOT NULL AND subreddit_id IS NOT NULL),
+d AS (SELECT DISTINCT subreddit_id, date, dump AS as_of FROM r),
+f AS (SELECT d.subreddit_id, d.date, d.as_of, count(DISTINCT r.author) AS unique_authors
+      FROM d JOIN r ON r.subreddit_id = d.subreddit_id AND r.date = d.date AND r.dump <= d.as_of GROUP BY ALL),
+c AS (SELECT *, unique_authors - coalesce(lag(unique_authors) OVER (PARTITION BY subreddit_id, date ORDER BY as_of), 0) AS change FROM f)
+SELECT * FROM c WHERE change > 0
+"""
+
+
+def activity_spikes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a community drew far more comments than usual, with the thread behind each."""
+    return activity.activity_spikes(read_comments(spark, data_dir, ["name", "created_utc", "subreddit_id", "link_id"]))
+
+
+ACTIVITY_SPIKES_SQL = """
+WITH r AS (
+  SELECT subreddit_id, CAST(make_timestamp(created_utc * 1000000) AS DATE) AS day, link_id, name
+  FROM comment_records WHERE subreddit_id IS NOT NULL AND created_utc IS NOT NULL),
+d AS (SELECT subreddit_id, day, count(DISTINCT name) AS comments FROM r GROUP BY ALL),
+s AS (
+  SELECT a.subreddit_id, a.day, any_value(a.comments) AS comments, CAST(coalesce(sum(b.comments), 0) AS BIGINT) AS previous_comments
+  FROM d a LEFT JOIN d b ON a.subreddit_id = b.subreddit_id AND b.day BETWEEN a.day - 28 AND a.day - 1
+  WHERE a.day - 28 >= (SELECT min(day) FROM d f WHERE f.subreddit_id = a.subreddit_id) GROUP BY ALL),
+t AS (SELECT subreddit_id, day, link_id, count(DISTINCT name) AS n FROM r WHERE link_id IS NOT NULL GROUP BY subreddit_id, day, link_id
+      QUALIFY row_number() OVER (PARTITION BY subreddit_id, day ORDER BY n DESC, link_id) = 1)
+SELECT s.*, t.link_id AS submission_id, coalesce(t.n, 0) AS thread_comments
+FROM s LEFT JOIN t USING (subreddit_id, day) WHERE comments >= 10 AND 28 * comments >= 3 * previous_comments
+"""
