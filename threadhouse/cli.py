@@ -3,11 +3,13 @@
     python -m threadhouse.cli list
     python -m threadhouse.cli run JOB DATA_DIR OUTPUT
     python -m threadhouse.cli load-month DATA_DIR WAREHOUSE MONTH
+    python -m threadhouse.cli load-archives LANDING WAREHOUSE
     python -m threadhouse.cli rebuild DATA_DIR WAREHOUSE [FIRST LAST]
 
 ``run`` writes the job's result as Parquet to OUTPUT (replacing it);
 ``load-month`` appends one monthly pair of dumps to a warehouse and merges its
-dimensions; ``rebuild`` recreates a warehouse from every monthly dump.
+dimensions; ``load-archives`` loads the archive files that a warehouse has not
+seen; ``rebuild`` recreates a warehouse from every monthly dump.
 """
 
 from __future__ import annotations
@@ -16,7 +18,10 @@ import argparse
 import json
 import sys
 
-from .plans import activity, approx, dumps, ingest, models, quality, reports, star, threads, warehouse
+from .plans import (
+    activity, approx, archives, audience, dumps, ingest, models, quality, reports, star, threads, warehouse,
+)
+from .sources.archives import archive_files
 
 JOBS = {
     "submission_fact": star.submission_fact_job,
@@ -73,6 +78,15 @@ JOBS = {
     "quarantine_bad_lines": ingest.quarantine_bad_lines_job,
     "land_archives": ingest.land_archives_job,
     "facts_by_event_month": warehouse.facts_by_event_month_job,
+    "reports_from_dumps": dumps.reports_from_dumps_job,
+    "archives_to_warehouse": archives.archives_to_warehouse_job,
+    "active_authors_revisions": activity.active_authors_revisions_job,
+    "activity_spikes": activity.activity_spikes_job,
+    "audience_moves": audience.audience_moves_job,
+    "audience_over_months": audience.audience_over_months_job,
+    "community_overlap_sketch": audience.community_overlap_sketch_job,
+    "active_authors_forecast": audience.active_authors_forecast_job,
+    "community_keywords": audience.community_keywords_job,
     "reply_pairs": threads.reply_pairs_job,
     "thread_depth": threads.thread_depth_job,
     "thread_summary": threads.thread_summary_job,
@@ -99,6 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("data_dir")
     load.add_argument("warehouse")
     load.add_argument("month", help="YYYY-MM")
+    land = sub.add_parser("load-archives", help="load archive files that a warehouse has not seen")
+    land.add_argument("landing", help="folder of archive files")
+    land.add_argument("warehouse")
     rebuild = sub.add_parser("rebuild", help="rebuild a warehouse from every monthly dump")
     rebuild.add_argument("data_dir")
     rebuild.add_argument("warehouse")
@@ -122,6 +139,8 @@ def main(argv=None) -> int:
         JOBS[args.job](spark, args.data_dir).write.mode("overwrite").parquet(args.output)
     elif args.command == "load-month":
         print(json.dumps(warehouse.load_month(spark, args.data_dir, args.warehouse, args.month)))
+    elif args.command == "load-archives":
+        archives.load_archives(spark, archive_files(spark, args.landing), args.warehouse).show(1000, truncate=False)
     elif args.command == "rebuild":
         print(json.dumps(warehouse.rebuild(spark, args.data_dir, args.warehouse, args.first, args.last)))
     return 0

@@ -19,23 +19,6 @@ from pyspark.sql import functions as F
 from ..functions import is_kept_author, month_key
 
 
-def label_submissions(hours: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Left join of post hours to the community dimension, keeping the dimension's id.
-
-    A post with no matching (non-NULL) id gets NULL id and name; a post whose
-    id has two names appears once per name. ``score_density`` applies the same
-    join after pre-aggregating the posts.
-    """
-    dim = dimension.select(
-        F.col("subreddit_id").alias("dim_id"), F.col("subreddit").alias("dim_name")
-    ).where(F.col("dim_id").isNotNull())
-    joined = hours.join(dim, hours["subreddit_id"] == dim["dim_id"], "left")
-    return joined.select(
-        "hour", "score", "submission_id",
-        F.col("dim_id").alias("subreddit_id"), F.col("dim_name").alias("subreddit"),
-    )
-
-
 def score_density(hours: DataFrame, dimension: DataFrame, exact: bool = False) -> DataFrame:
     """Report 1 from ``submission_hours`` rows and a community dimension.
 
@@ -100,11 +83,6 @@ def label_monthly(monthly: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
-def active_subreddit(monthly: DataFrame, subreddit: DataFrame) -> DataFrame:
-    """Report 2 from monthly counts and a community dimension (see ``label_monthly``)."""
-    return label_monthly(monthly, subreddit)
-
-
 def _month_order():
     return Window.partitionBy("date").orderBy(
         F.desc("unique_authors"), F.asc_nulls_last("subreddit_id")

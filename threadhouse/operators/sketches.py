@@ -1,6 +1,6 @@
 """Bounded-memory estimates: distinct counts, quantiles and heavy hitters.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's approximate
+Distinct counts use HyperLogLog sketches, which stay small for small groups, and quantiles use Spark's approximate
 percentile sketch; both aggregate partially on every task and merge small
 sketches, so a community holding a large share of all rows never gathers in
 one task. Heavy hitters use Misra-Gries summaries: each task keeps at most
@@ -15,12 +15,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from ..workers import ship_by_value
 
-DISTINCT_RSD = 0.01
+#: log2 of a sketch's registers: a standard error of 1.6 %, exact for a few values.
+DISTINCT_REGISTERS = 12
 QUANTILE_ACCURACY = 10_000
 HEAVY_COUNTERS = 999
 
@@ -31,9 +32,14 @@ _SUMMARY_SCHEMA = StructType([
 ])
 
 
-def approx_distinct(df: DataFrame, keys, col: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ``col`` values per group."""
-    return df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd=rsd).alias("approx"))
+def distinct_estimate(col: str, registers: int = DISTINCT_REGISTERS) -> Column:
+    """Aggregate: estimated number of distinct values of ``col`` (works on streams)."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, F.lit(registers))), F.lit(0))
+
+
+def approx_distinct(df: DataFrame, keys, col: str) -> DataFrame:
+    """Estimated distinct ``col`` values per group, as ``approx``."""
+    return df.groupBy(*keys).agg(distinct_estimate(col).alias("approx"))
 
 
 def approx_quantiles(df: DataFrame, keys, col: str, probs, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

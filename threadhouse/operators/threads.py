@@ -109,6 +109,9 @@ def thread_depth(comments: DataFrame) -> DataFrame:
         if still == active:
             break  # what is left points into a loop
         active = still
+    else:
+        if active:
+            raise RuntimeError(f"{active} comments are still without a depth after {MAX_ROUNDS} rounds")
     out = state.join(nodes, on="name")
     resolved = F.col("status") == "resolved"
     root = F.when(resolved, F.col("root_id"))
@@ -189,7 +192,8 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
 
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
                              + rank mass of vertices without out-edges / N).
-    The loop runs until the L1 change between checks is below ``tol``.
+    The loop runs until the L1 change between checks is below ``tol``; ranks that
+    haven't settled after ``max_iter`` rounds are an error.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
@@ -219,5 +223,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         delta = ranks.join(prev.select("v", F.col("rank").alias("old")), on="v").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta is not None and delta < tol:
-            break
-    return ranks.select("v", "rank")
+            return ranks.select("v", "rank")
+    raise RuntimeError(f"ranks still change by {delta} after {it} rounds")

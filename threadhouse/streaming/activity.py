@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..functions import hour_start, is_kept_author, month_key
-from ..operators.sketches import DISTINCT_RSD
+from ..operators.sketches import distinct_estimate
 from ..session import use_utc
 from . import common
 
@@ -40,12 +40,12 @@ def hourly_activity_counts(comments: DataFrame) -> DataFrame:
 
 
 def active_authors_estimate(comments: DataFrame) -> DataFrame:
-    """HyperLogLog++ distinct kept commenters per community and month (works on streams)."""
+    """Estimated distinct kept commenters per community and month (works on streams)."""
     rows = comments.where(
         is_kept_author("author") & F.col("subreddit_id").isNotNull() & F.col("created_utc").isNotNull()
     )
     return rows.groupBy("subreddit_id", month_key("created_utc").alias("date")).agg(
-        F.approx_count_distinct("author", rsd=DISTINCT_RSD).alias("approx_authors")
+        distinct_estimate("author").alias("approx_authors")
     )
 
 
