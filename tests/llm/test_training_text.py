@@ -156,8 +156,9 @@ def test_boilerplate_counts_each_group_of_copies_once(spark):
 
 
 def test_short_lines_are_dropped_by_document_counts_alone(spark):
-    cleaned = clean_lines(spark, [f"{made_up(i)}\nAll rights reserved.\nborn {1900 + i}\n}}" for i in range(12)])
-    assert cleaned == [f"{made_up(i)}\nborn {1900 + i}\n}}" for i in range(12)]
+    """Numbers vary in short lines as in long ones, but lines of nothing but numbers keep theirs."""
+    cleaned = clean_lines(spark, [f"{made_up(i)}\nAll rights reserved.\nborn {1900 + i}\n{1900 + i}\n}}" for i in range(12)])
+    assert cleaned == [f"{made_up(i)}\n{1900 + i}\n}}" for i in range(12)]
 
 
 def test_boilerplate_of_one_leaf_is_not_outvoted(spark):
@@ -193,3 +194,12 @@ def test_text_links_match_brute_force_in_a_group_of_near_copies(spark):
     table = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     found = {r.doc_id: r.component_id for r in near_text.link_documents(table).collect()}
     assert [found[i] for i in range(60)] == least
+
+
+def test_boilerplate_may_differ_in_a_number_or_a_name(spark):
+    """Made-up forum pages; the names stand in the middle, at the start and at the end of lines."""
+    names = "ann bob cy dee eve fay gil hal ida jo kim lee".split()
+    kept = [f"{made_up(i)}\n{i % 10}\n12 {i}" for i in range(12)]
+    pages = [f"{text}\nPage {i + 1}\nposted by {name} in the general forum section\n{name} liked this\n{name} wrote a reply\nsent from {name} at home\nall posts by {name}"
+             for i, (text, name) in enumerate(zip(kept, names))]
+    assert clean_lines(spark, pages) == [f"{text}\n{name} liked this" for text, name in zip(kept, names)]

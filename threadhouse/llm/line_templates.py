@@ -1,9 +1,10 @@
-"""Boilerplate lines found through a template tree of fixed depth.
+"""Boilerplate lines found through two template trees of fixed depth.
 
 Lines go down a tree: first by their number of words, then by their leading words,
-with words that hold a digit taken as variable. In a leaf that enough documents reach,
-each line proposes a template: the words it shares with most others. Lines that fit
-a template found in enough unrelated documents are boilerplate.
+with words that hold a digit taken as variable. A second tree reads their last words
+instead, so a name among the leading words doesn't keep lines apart. In a leaf that
+enough documents reach, each line proposes a template: the words it shares with most
+others. Lines that fit a template found in enough unrelated documents are boilerplate.
 """
 
 from __future__ import annotations
@@ -19,36 +20,64 @@ VARIABLE = "<*>"
 COPY_DIFFERS = 0.05
 
 
-def _mask(word: Column) -> Column:
-    return F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word)
+def _mask(words: Column) -> Column:
+    """``words`` with those that hold a digit as variable, if any other word has a letter.
+
+    Where there is none, the numbers are all that the line says.
+    """
+    digit = "[0-9]"
+    return F.when(F.exists(words, lambda w: w.rlike(r"\p{L}") & ~w.rlike(digit)), F.transform(
+        words, lambda w: F.when(w.rlike(digit), VARIABLE).otherwise(w))).otherwise(words)
 
 
-def template_lines(docs: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """A row for each line with a letter or digit: document, place, leaf, hash and text.
+def _leaves(words: Column, depth: int, min_match: float) -> Column:
+    """The leaf of a line in each tree; they share no word, so one variable word spoils only one.
 
-    Lines of fewer than ``min_words`` words keep their numbers, which may be all they
-    say. ``doc_hash`` combines the hashes of all lines, ``doc_words`` counts their words.
+    A line too short to have any word differ has a single leaf, made of all its words.
     """
-    def leaf(w: Column) -> Column:
-        first = F.slice(w, 1, depth)
-        return F.xxhash64(F.size(w), F.when(F.size(w) >= min_words, F.transform(first, _mask)).otherwise(
-            F.slice(w, 1, max(depth, min_words))))
+    def ends(size: Column) -> Column:
+        first, last = F.least(F.lit(depth), F.floor(size / 2).cast("int")), F.least(F.lit(depth), F.ceil(size / 2).cast("int"))
+        return F.when(needed(size, min_match) == size, F.array(F.xxhash64(size, words))).otherwise(F.array(
+            F.xxhash64(size, F.slice(words, 1, first)), F.xxhash64(F.lit("last"), size, F.slice(words, size - last + 1, last))))
+
+    return ends(F.size(words))
 
+
+def template_lines(docs: DataFrame, depth: int, min_match: float) -> DataFrame:
+    """A row for each line with a letter or digit: document, place, leaves and hash.
+
+    ``doc_hash`` combines the hashes of all lines, ``doc_words`` counts their words.
+    """
     def row(line: Column, at: Column) -> Column:
         return let(words(line), lambda w: F.struct(
-            at.alias("at"), F.when(line.rlike(r"[\p{L}\p{N}]"), leaf(w)).alias("leaf"), F.size(w).alias("n"),
-            F.xxhash64(w).alias("hash"), line.alias("line")))
+            at.alias("at"), F.when(line.rlike(r"[\p{L}\p{N}]"), let(_mask(w), lambda m: _leaves(m, depth, min_match))).alias("leaves"),
+            F.size(w).alias("n"), F.xxhash64(w).alias("hash")))
 
     def rows(lines: Column) -> Column:
         return F.struct(
             F.aggregate(lines, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x["hash"])).alias("doc_hash"),
             F.aggregate(lines, F.lit(0), lambda a, x: a + x["n"]).alias("doc_words"),
-            F.filter(lines, lambda x: x["leaf"].isNotNull()).alias("lines"))
+            F.filter(lines, lambda x: x["leaves"].isNotNull()).alias("lines"))
 
-    split = F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
-    found = docs.select(document_key().alias("doc"), let(F.transform(split, row), rows).alias("d"))
+    found = docs.select(document_key().alias("doc"), let(F.transform(text_lines(), row), rows).alias("d"))
     return found.select("doc", "d.doc_hash", "d.doc_words", F.explode("d.lines").alias("l")).select(
-        "doc", "doc_hash", "doc_words", "l.at", "l.leaf", "l.hash", "l.line")
+        "doc", "doc_hash", "doc_words", "l.at", "l.leaves", "l.hash")
+
+
+def text_lines() -> Column:
+    return F.split(F.coalesce(F.col("text"), F.lit("")), "\n")
+
+
+def with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
+    """``lines`` with their words, fetched from ``docs`` so that only texts in need of it are split again."""
+    places = lines.groupBy("doc", "doc_hash", "doc_words").agg(F.collect_set(F.struct("at", "leaf", "hash")).alias("places"))
+
+    def fetch(text: Column) -> Column:
+        return F.transform("places", lambda p: p.withField("words", let(words(F.get(text, p["at"])), _mask)))
+
+    texts = docs.select(document_key().alias("doc"), "text").join(places, "doc")
+    return texts.select("doc", "doc_hash", "doc_words", F.explode(let(text_lines(), fetch)).alias("p")).select(
+        "doc", "doc_hash", "doc_words", "p.*")
 
 
 def document_key() -> Column:
@@ -78,7 +107,9 @@ def leaf_templates(kinds: DataFrame, min_documents: int, min_match: float) -> Da
     least = F.get("w", F.col("size") - needed(F.col("size"), min_match))["votes"]
     proposed = own.withColumn("least", least).withColumn("fixed", F.filter("w", lambda x: x["votes"] >= F.col("least"))).groupBy(
         "leaf", "size", "fixed").agg(F.sum("n").alias("n")).where(F.col("n") >= min_documents)
-    return most.unionByName(proposed.select(*most.columns)).distinct().withColumn("template", F.xxhash64("leaf", "fixed"))
+    # Both trees give the same wording the same name.
+    wording = F.sort_array(F.transform("fixed", lambda x: F.struct(x["place"], x["word"])))
+    return most.unionByName(proposed.select(*most.columns)).distinct().withColumn("template", F.xxhash64("size", wording))
 
 
 def needed(size: Column, min_match: float) -> Column:
@@ -108,7 +139,8 @@ def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
     every copy would lose its text. Exact copies have the same other lines. Where all
     but ``COPY_DIFFERS`` of a document recurs, its longest template stands for it.
     """
-    rest = F.first("doc_hash").bitwiseXOR(F.bit_xor("hash"))
+    # A line may hold a template through either tree, but counts once.
+    rest = F.aggregate(F.collect_set(F.struct("at", "hash")), F.first("doc_hash"), lambda a, x: a.bitwiseXOR(x["hash"]))
     groups = held.groupBy("template", "doc").agg(rest.alias("group"))
     lines = held.groupBy("doc", "at").agg(F.first("doc_words").alias("all"), F.max(F.struct("equal", "template")).alias("best"))
     copies = lines.groupBy("doc").agg(F.sum("best.equal").alias("equal"), F.first("all").alias("all"), F.max("best").alias("best")).where(
@@ -117,32 +149,31 @@ def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
     return held.join(in_enough(groups, "template", "group", min_documents), "template")
 
 
-def boilerplate_lines(docs: DataFrame, depth: int, min_words: int, min_documents: int, min_match: float) -> DataFrame:
+def boilerplate_lines(docs: DataFrame, depth: int, min_documents: int, min_match: float) -> DataFrame:
     """Lines to drop, as ``doc, at``: those fitting a template of enough unrelated documents."""
     ensure_checkpoint_dir(docs.sparkSession)
-    lines = template_lines(docs, depth, min_words)
-    # Few lines reach a recurring leaf; they are saved as later steps read them again.
-    likely = lines.join(in_enough(lines, "leaf", "doc_hash", min_documents), "leaf").withColumn("words", let(
-        words(F.col("line")), lambda w: F.when(F.size(w) >= min_words, F.transform(w, _mask)).otherwise(w)))
-    likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).drop("line").checkpoint()
+    # Saved without their text, which few lines need again: those that reach a recurring leaf.
+    lines = template_lines(docs, depth, min_match).checkpoint()
+    lines = lines.withColumn("leaf", F.explode("leaves")).drop("leaves")
+    likely = with_words(lines.join(in_enough(lines, "leaf", "doc_hash", min_documents), "leaf"), docs)
+    likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).checkpoint()
     kinds = likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")).checkpoint()
     fits = fitting(kinds, leaf_templates(kinds, min_documents, min_match), min_match)
     held = likely.drop("leaf", "words").join(fits, "kind").checkpoint()
     return unrelated(held, min_documents).select("doc", "at").distinct()
 
 
-def drop_boilerplate(docs: DataFrame, depth: int = 3, min_words: int = 4, min_documents: int = 10,
-                     min_match: float = 0.7) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, depth: int = 3, min_documents: int = 10, min_match: float = 0.7) -> DataFrame:
     """Remove boilerplate lines from every text and add ``n_dropped_lines``.
 
     A template is boilerplate if ``min_documents`` or more documents hold it, copies
     of one document counted once; a line fits when ``min_match`` of its words do.
-    Lines of fewer than ``min_words`` words must be equal. Other lines stay as they
-    are, in order. Null and empty texts stay so; repeated rows count as one
+    Numbers count as equal, except in lines without any other word. Other lines stay
+    as they are, in order. Null and empty texts stay so; repeated rows count as one
     document and are cleaned alike; an input column ``n_dropped_lines`` is replaced.
     """
     docs = drop_clashing(docs, ["n_dropped_lines", "_doc", "_drop"])
-    found = boilerplate_lines(docs, depth, min_words, min_documents, min_match)
+    found = boilerplate_lines(docs, depth, min_documents, min_match)
     drops = found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("at").alias("_drop"))
     joined = docs.withColumn("_doc", document_key()).join(drops, "_doc", "left")
 
