@@ -1,10 +1,11 @@
 """Boilerplate lines found through two template trees of fixed depth.
 
 Lines go down a tree: first by their number of words, then by their leading words,
-with words that hold a digit taken as variable. A second tree reads their last words
-instead, so a name among the leading words doesn't keep lines apart. In a leaf that
-enough documents reach, each line proposes a template: the words it shares with most
-others. Lines that fit a template found in enough unrelated documents are boilerplate.
+with words that hold a digit taken as variable. Lines that reach no leaf shared by
+enough documents go down a second tree by their last words, so a name among the leading
+words doesn't keep them apart. In a shared leaf, each line proposes a template: the words
+it has in common with most others. Lines that fit a template found in enough unrelated
+documents are boilerplate.
 """
 
 from __future__ import annotations
@@ -20,25 +21,27 @@ VARIABLE = "<*>"
 COPY_DIFFERS = 0.05
 
 
-def _mask(words: Column) -> Column:
-    """``words`` with those that hold a digit as variable, if any other word has a letter.
+def _mask(line: Column, words: Column) -> Column:
+    """The words of a line with those that hold a digit as variable, if any other has a letter.
 
     Where there is none, the numbers are all that the line says.
     """
     digit = "[0-9]"
-    return F.when(F.exists(words, lambda w: w.rlike(r"\p{L}") & ~w.rlike(digit)), F.transform(
+    return F.when(line.rlike(digit) & F.exists(words, lambda w: w.rlike(r"\p{L}") & ~w.rlike(digit)), F.transform(
         words, lambda w: F.when(w.rlike(digit), VARIABLE).otherwise(w))).otherwise(words)
 
 
 def _leaves(words: Column, depth: int, min_match: float) -> Column:
     """The leaf of a line in each tree; they share no word, so one variable word spoils only one.
 
-    A line too short to have any word differ has a single leaf, made of all its words.
+    A line too short to have any word differ has all its words as its leaf in the first tree alone.
     """
     def ends(size: Column) -> Column:
         first, last = F.least(F.lit(depth), F.floor(size / 2).cast("int")), F.least(F.lit(depth), F.ceil(size / 2).cast("int"))
-        return F.when(needed(size, min_match) == size, F.array(F.xxhash64(size, words))).otherwise(F.array(
-            F.xxhash64(size, F.slice(words, 1, first)), F.xxhash64(F.lit("last"), size, F.slice(words, size - last + 1, last))))
+        return F.when(needed(size, min_match) == size, F.struct(
+            F.xxhash64(size, words).alias("leaf"), F.lit(None).cast("long").alias("last"))).otherwise(F.struct(
+                F.xxhash64(size, F.slice(words, 1, first)).alias("leaf"),
+                F.xxhash64(F.lit("last"), size, F.slice(words, size - last + 1, last)).alias("last")))
 
     return ends(F.size(words))
 
@@ -50,7 +53,7 @@ def template_lines(docs: DataFrame, depth: int, min_match: float) -> DataFrame:
     """
     def row(line: Column, at: Column) -> Column:
         return let(words(line), lambda w: F.struct(
-            at.alias("at"), F.when(line.rlike(r"[\p{L}\p{N}]"), let(_mask(w), lambda m: _leaves(m, depth, min_match))).alias("leaves"),
+            at.alias("at"), F.when(line.rlike(r"[\p{L}\p{N}]"), let(_mask(line, w), lambda m: _leaves(m, depth, min_match))).alias("leaves"),
             F.size(w).alias("n"), F.xxhash64(w).alias("hash")))
 
     def rows(lines: Column) -> Column:
@@ -61,7 +64,7 @@ def template_lines(docs: DataFrame, depth: int, min_match: float) -> DataFrame:
 
     found = docs.select(document_key().alias("doc"), let(F.transform(text_lines(), row), rows).alias("d"))
     return found.select("doc", "d.doc_hash", "d.doc_words", F.explode("d.lines").alias("l")).select(
-        "doc", "doc_hash", "doc_words", "l.at", "l.leaves", "l.hash")
+        "doc", "doc_hash", "doc_words", "l.at", "l.leaves.leaf", "l.leaves.last", "l.hash")
 
 
 def text_lines() -> Column:
@@ -69,11 +72,14 @@ def text_lines() -> Column:
 
 
 def with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """``lines`` with their words, fetched from ``docs`` so that only texts in need of it are split again."""
+    """``lines`` with the hashes of their words, fetched from ``docs`` as few lines need them."""
     places = lines.groupBy("doc", "doc_hash", "doc_words").agg(F.collect_set(F.struct("at", "leaf", "hash")).alias("places"))
 
+    def masked(line: Column) -> Column:
+        return F.transform(let(words(line), lambda w: _mask(line, w)), lambda w: F.xxhash64(w))
+
     def fetch(text: Column) -> Column:
-        return F.transform("places", lambda p: p.withField("words", let(words(F.get(text, p["at"])), _mask)))
+        return F.transform("places", lambda p: p.withField("words", let(F.get(text, p["at"]), masked)))
 
     texts = docs.select(document_key().alias("doc"), "text").join(places, "doc")
     return texts.select("doc", "doc_hash", "doc_words", F.explode(let(text_lines(), fetch)).alias("p")).select(
@@ -129,7 +135,7 @@ def fitting(kinds: DataFrame, templates: DataFrame, min_match: float) -> DataFra
     tokens = kinds.select("leaf", "kind", "words", F.posexplode("words").alias("place", "word"))
     same = F.filter("fixed", lambda x: F.get(F.col("words"), x["place"]) == x["word"])
     return tokens.join(rare, ["leaf", "place", "word"]).withColumn("same", same).where(F.size("same") >= F.col("enough")).select(
-        "kind", "template", F.size(F.filter("same", lambda x: x["word"] != VARIABLE)).alias("equal")).distinct()
+        "kind", "template", F.size(F.filter("same", lambda x: x["word"] != F.xxhash64(F.lit(VARIABLE)))).alias("equal")).distinct()
 
 
 def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
@@ -152,10 +158,13 @@ def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
 def boilerplate_lines(docs: DataFrame, depth: int, min_documents: int, min_match: float) -> DataFrame:
     """Lines to drop, as ``doc, at``: those fitting a template of enough unrelated documents."""
     ensure_checkpoint_dir(docs.sparkSession)
-    # Saved without their text, which few lines need again: those that reach a recurring leaf.
+    # Saved without their text, which only lines in a shared leaf need again.
     lines = template_lines(docs, depth, min_match).checkpoint()
-    lines = lines.withColumn("leaf", F.explode("leaves")).drop("leaves")
-    likely = with_words(lines.join(in_enough(lines, "leaf", "doc_hash", min_documents), "leaf"), docs)
+    shared = in_enough(lines, "leaf", "doc_hash", min_documents).withColumn("shared", F.lit(True))
+    placed = lines.join(shared, "leaf", "left").checkpoint()
+    others = placed.where("shared is null and last is not null").drop("leaf", "shared").withColumnRenamed("last", "leaf")
+    others = others.join(in_enough(others, "leaf", "doc_hash", min_documents), "leaf")
+    likely = with_words(placed.where("shared").drop("last", "shared").unionByName(others), docs)
     likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).checkpoint()
     kinds = likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")).checkpoint()
     fits = fitting(kinds, leaf_templates(kinds, min_documents, min_match), min_match)
