@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadhouse.session import new_run_dir
+
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
 
 
@@ -14,6 +16,13 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+def saved(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` written as a table and read again: cuts its plan as a checkpoint does, in less space."""
+    folder = new_run_dir(frame.sparkSession, name)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
     """Hand texts to Python at most ``rows`` at a time, so that workers need little memory."""
     key = "spark.sql.execution.arrow.maxRecordsPerBatch"

@@ -13,8 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadhouse.llm.columns import drop_clashing, let, read_documents, words
-from threadhouse.session import ensure_checkpoint_dir
+from threadhouse.llm.columns import drop_clashing, let, read_documents, saved, words
 
 VARIABLE = "<*>"
 #: Documents that share all but this part of their words are copies of each other.
@@ -157,18 +156,17 @@ def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
 
 def boilerplate_lines(docs: DataFrame, depth: int, min_documents: int, min_match: float) -> DataFrame:
     """Lines to drop, as ``doc, at``: those fitting a template of enough unrelated documents."""
-    ensure_checkpoint_dir(docs.sparkSession)
     # Saved without their text, which only lines in a shared leaf need again.
-    lines = template_lines(docs, depth, min_match).checkpoint()
+    lines = saved(template_lines(docs, depth, min_match), "lines")
     shared = in_enough(lines, "leaf", "doc_hash", min_documents).withColumn("shared", F.lit(True))
-    placed = lines.join(shared, "leaf", "left").checkpoint()
+    placed = saved(lines.join(shared, "leaf", "left"), "placed")
     others = placed.where("shared is null and last is not null").drop("leaf", "shared").withColumnRenamed("last", "leaf")
     others = others.join(in_enough(others, "leaf", "doc_hash", min_documents), "leaf")
     likely = with_words(placed.where("shared").drop("last", "shared").unionByName(others), docs)
-    likely = likely.withColumn("kind", F.xxhash64("leaf", "words")).checkpoint()
-    kinds = likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")).checkpoint()
+    likely = saved(likely.withColumn("kind", F.xxhash64("leaf", "words")), "likely")
+    kinds = saved(likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")), "kinds")
     fits = fitting(kinds, leaf_templates(kinds, min_documents, min_match), min_match)
-    held = likely.drop("leaf", "words").join(fits, "kind").checkpoint()
+    held = saved(likely.drop("leaf", "words").join(fits, "kind"), "held")
     return unrelated(held, min_documents).select("doc", "at").distinct()
 
 
