@@ -152,18 +152,19 @@ def likely_pairs(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").where(near).select("a", "b")
 
 
-def possibly_among(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``texts`` whose ``doc_id`` may be in ``ids``; only rows that are not are dropped.
+def possibly_among(texts: DataFrame, ids: DataFrame, others: bool = False) -> DataFrame:
+    """Rows of ``texts`` whose ``doc_id`` may be in ``ids``, or with ``others`` all rows but those.
 
-    The bitmaps have a fixed size in all, so they can be broadcast, and most texts
-    need no shuffle in the exact join that follows.
+    Only rows that are surely not in ``ids`` are others. The bitmaps have a fixed size in
+    all, so they can be broadcast, and most texts need no shuffle in the exact join that follows.
     """
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(BITMAPS * BITMAP_BITS))
-    part, bit = F.floor(slot / BITMAP_BITS).alias("part"), slot % BITMAP_BITS
-    bitmaps = ids.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    part, bit = F.floor(slot / BITMAP_BITS).alias("_part"), slot % BITMAP_BITS
+    bitmaps = ids.groupBy(part).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     held = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
-    return texts.withColumn("part", part).join(F.broadcast(bitmaps), "part").where(held).select(*texts.columns)
+    joined = texts.withColumn("_part", part).join(F.broadcast(bitmaps), "_part", "left" if others else "inner")
+    return joined.where(~F.coalesce(held, F.lit(False)) if others else held).select(*texts.columns)
 
 
 def measure_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
