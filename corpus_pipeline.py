@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadhouse.llm import encoding, languages, line_templates, mixing, near_text
-from threadhouse.llm.columns import read_documents, small_batches
+from threadhouse.llm.columns import read_documents, saved, small_batches
 from threadhouse.session import new_run_dir
 
 
@@ -32,16 +32,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group of near-duplicates; documents without an id stay."""
     small_batches(spark)
-    groups = near_text.link_documents(docs)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(F.col("doc_id").alias("kept")).agg(
-        F.count("*").alias("rows"))
-    # Saved first: its size is known then, so texts are shuffled only where it is too large to broadcast.
-    folder = new_run_dir(spark, "kept")
-    kept.write.parquet(folder)
-    kept = spark.read.parquet(folder)
-    joined = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept")))
-    repeated = joined.where("rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return joined.where("rows = 1").select(*docs.columns).unionByName(repeated)
+    groups = saved(near_text.link_documents(docs), "groups")
+    stays = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    kept = groups.where(stays).groupBy("doc_id").agg(F.count("*").alias("rows"))
+    # Most documents are neither dropped nor repeated; their texts need no shuffle.
+    touched = groups.where(~stays).select("doc_id").unionByName(kept.where("rows > 1").select("doc_id"))
+    kept = kept.select(F.col("doc_id").alias("_kept"), F.col("rows").alias("_rows"))
+    joined = near_text.possibly_among(docs, touched).join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")))
+    repeated = joined.where("_rows > 1").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return near_text.possibly_among(docs, touched, others=True).unionByName(
+        joined.where("_rows = 1").select(*docs.columns)).unionByName(repeated)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
