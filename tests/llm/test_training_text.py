@@ -203,3 +203,13 @@ def test_boilerplate_may_differ_in_a_number_or_a_name(spark):
     pages = [f"{text}\nPage {i + 1}\nposted by {name} in the general forum section\n{name} liked this\n{name} wrote a reply\nsent from {name} at home\nall posts by {name}"
              for i, (text, name) in enumerate(zip(kept, names))]
     assert clean_lines(spark, pages) == [f"{text}\n{name} liked this" for text, name in zip(kept, names)]
+
+
+def test_line_tables_are_shuffled_however_small_their_files_look(spark):
+    # Repeated wordings, made up for the test, fill so few bytes that Spark would broadcast their joins.
+    rows = [(i % 5, i, 3, [i % 7, i % 3, 1, 2]) for i in range(200)]
+    kinds = spark.createDataFrame(rows, "leaf long, kind long, n long, words array<long>")
+    templates = line_templates.leaf_templates(kinds, 10, 0.7)
+    docs = spark.createDataFrame([(i, f"own {i}\nshared line of text") for i in range(20)], "doc_id long, text string")
+    for frame in (templates, line_templates.fitting(kinds, templates, 0.7), line_templates.drop_boilerplate(docs)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()

@@ -80,11 +80,20 @@ def with_words(lines: DataFrame, docs: DataFrame) -> DataFrame:
     def fetch(text: Column) -> Column:
         return F.transform("places", lambda p: p.withField("words", let(F.get(text, p["at"]), masked)))
 
-    texts = docs.select(document_key().alias("doc"), "text").join(places, "doc")
+    texts = docs.select(document_key().alias("doc"), "text").join(merged(places), "doc")
     return texts.select("doc", "doc_hash", "doc_words", F.explode(let(text_lines(), fetch)).alias("p")).select(
         "doc", "doc_hash", "doc_words", "p.*")
 
 
+def merged(rows: DataFrame) -> DataFrame:
+    """``rows`` for a join that shuffles and sorts both sides.
+
+    All tables here grow with the documents, but hashes of lines and words that recur
+    fill so little of a file that Spark would take them for small and broadcast them.
+    """
+    return rows.hint("merge")
+
+
 def document_key() -> Column:
     """Documents are told apart by id and text, so a repeated id does no harm."""
     return F.xxhash64("doc_id", "text")
@@ -107,7 +116,7 @@ def leaf_templates(kinds: DataFrame, min_documents: int, min_match: float) -> Da
     word = F.struct("votes", "place", "word")
     most = votes.groupBy("leaf", "place").agg(F.sum("votes").alias("all"), F.max(word).alias("top")).groupBy("leaf").agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list(F.when(2 * F.col("top.votes") > F.col("all"), F.col("top")))).alias("fixed"))
-    own = tokens.join(votes, ["leaf", "place", "word"]).groupBy("leaf", "kind", "n").agg(
+    own = tokens.join(merged(votes), ["leaf", "place", "word"]).groupBy("leaf", "kind", "n").agg(
         F.count("*").alias("size"), F.sort_array(F.collect_list(word)).alias("w"))
     least = F.get("w", F.col("size") - needed(F.col("size"), min_match))["votes"]
     proposed = own.withColumn("least", least).withColumn("fixed", F.filter("w", lambda x: x["votes"] >= F.col("least"))).groupBy(
@@ -133,7 +142,7 @@ def fitting(kinds: DataFrame, templates: DataFrame, min_match: float) -> DataFra
     rare = rare.select("leaf", "template", "fixed", "enough", "r.place", "r.word")
     tokens = kinds.select("leaf", "kind", "words", F.posexplode("words").alias("place", "word"))
     same = F.filter("fixed", lambda x: F.get(F.col("words"), x["place"]) == x["word"])
-    return tokens.join(rare, ["leaf", "place", "word"]).withColumn("same", same).where(F.size("same") >= F.col("enough")).select(
+    return tokens.join(merged(rare), ["leaf", "place", "word"]).withColumn("same", same).where(F.size("same") >= F.col("enough")).select(
         "kind", "template", F.size(F.filter("same", lambda x: x["word"] != F.xxhash64(F.lit(VARIABLE)))).alias("equal")).distinct()
 
 
@@ -150,8 +159,8 @@ def unrelated(held: DataFrame, min_documents: int) -> DataFrame:
     lines = held.groupBy("doc", "at").agg(F.first("doc_words").alias("all"), F.max(F.struct("equal", "template")).alias("best"))
     copies = lines.groupBy("doc").agg(F.sum("best.equal").alias("equal"), F.first("all").alias("all"), F.max("best").alias("best")).where(
         F.col("equal") > (1 - COPY_DIFFERS) * F.col("all")).select("doc", F.col("best.template").alias("copied"))
-    groups = groups.join(copies, "doc", "left").withColumn("group", F.coalesce("copied", "group"))
-    return held.join(in_enough(groups, "template", "group", min_documents), "template")
+    groups = groups.join(merged(copies), "doc", "left").withColumn("group", F.coalesce("copied", "group"))
+    return held.join(merged(in_enough(groups, "template", "group", min_documents)), "template")
 
 
 def boilerplate_lines(docs: DataFrame, depth: int, min_documents: int, min_match: float) -> DataFrame:
@@ -159,14 +168,14 @@ def boilerplate_lines(docs: DataFrame, depth: int, min_documents: int, min_match
     # Saved without their text, which only lines in a shared leaf need again.
     lines = saved(template_lines(docs, depth, min_match), "lines")
     shared = in_enough(lines, "leaf", "doc_hash", min_documents).withColumn("shared", F.lit(True))
-    placed = saved(lines.join(shared, "leaf", "left"), "placed")
+    placed = saved(lines.join(merged(shared), "leaf", "left"), "placed")
     others = placed.where("shared is null and last is not null").drop("leaf", "shared").withColumnRenamed("last", "leaf")
-    others = others.join(in_enough(others, "leaf", "doc_hash", min_documents), "leaf")
+    others = others.join(merged(in_enough(others, "leaf", "doc_hash", min_documents)), "leaf")
     likely = with_words(placed.where("shared").drop("last", "shared").unionByName(others), docs)
     likely = saved(likely.withColumn("kind", F.xxhash64("leaf", "words")), "likely")
     kinds = saved(likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")), "kinds")
     fits = fitting(kinds, leaf_templates(kinds, min_documents, min_match), min_match)
-    held = saved(likely.drop("leaf", "words").join(fits, "kind"), "held")
+    held = saved(likely.drop("leaf", "words").join(merged(fits), "kind"), "held")
     return unrelated(held, min_documents).select("doc", "at").distinct()
 
 
@@ -182,7 +191,7 @@ def drop_boilerplate(docs: DataFrame, depth: int = 3, min_documents: int = 10, m
     docs = drop_clashing(docs, ["n_dropped_lines", "_doc", "_drop"])
     found = boilerplate_lines(docs, depth, min_documents, min_match)
     drops = found.groupBy(F.col("doc").alias("_doc")).agg(F.collect_list("at").alias("_drop"))
-    joined = docs.withColumn("_doc", document_key()).join(drops, "_doc", "left")
+    joined = docs.withColumn("_doc", document_key()).join(merged(drops), "_doc", "left")
 
     def rest(lines: Column) -> Column:
         places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_drop"))
