@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import bz2
+import lzma
 import os
 import time
 
-from threadhouse.streaming import activity, common, dedup
+from threadhouse.streaming import activity, common, dedup, ingest
 
 SCHEMA = ("name string, dump_file string, author string, created_utc long, retrieved_on long, score long, "
           "subreddit string, subreddit_id string, link_id string, parent_id string, body string")
@@ -54,3 +56,20 @@ def test_hourly_counts_and_first_arrivals_across_restarts(spark, tmp_path):
     assert sorted(rows) == ["t1_a", "t1_b", "t1_c", "t1_d", "t1_e"]
     assert rows["t1_a"].dump_file == "RC_2015-06" and rows["t1_a"].retrieved_on == 1433190000
     assert firsts.count() == 5
+
+
+def test_archives_share_micro_batches_in_order_of_arrival(spark, tmp_path):
+    # Made-up archives; two have one stem, and the first to arrive keeps its name.
+    landing, base = tmp_path / "landing", time.time() - 3600
+    landing.mkdir()
+    packed = {"RS_2015-06.xz": lzma.compress(b"first\n"), "RS_2015-06.bz2": bz2.compress(b"second\n")}
+    packed |= {f"RC_2015-0{i}": b"a\nb\n" for i in range(1, 7)}
+    for place, (name, payload) in enumerate(packed.items()):
+        (landing / name).write_bytes(payload)
+        os.utime(landing / name, (base + place, base + place))
+    out = str(tmp_path / "out")
+    lines, rejected = ingest.run_archive_landing(
+        spark, ingest.archive_stream(spark, str(landing)), str(tmp_path / "landed"), out, str(tmp_path / "ckpt"))
+    assert lines.count() == 14 and rejected.count() == 0
+    assert (tmp_path / "landed" / "submissions" / "RS_2015-06").read_text() == "first\n"
+    assert len(os.listdir(f"{out}/lines")) == 1
