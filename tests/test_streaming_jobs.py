@@ -58,6 +58,16 @@ def test_hourly_counts_and_first_arrivals_across_restarts(spark, tmp_path):
     assert firsts.count() == 5
 
 
+def test_earliest_rows_need_no_python_per_name(spark):
+    # Made-up copies: the least dump wins, then the least retrieval time that is known.
+    rows = [_row("t1_a", "RC_2015-07", "ann", 1, 5, 9), _row("t1_a", "RC_2015-06", "ann", 1, None, 1),
+            _row("t1_a", "RC_2015-06", "ann", 1, 8, 2), _row("t1_b", "RC_2015-07", None, 1, None, 3),
+            _row("t1_b", "RC_2015-07", "bob", 1, None, 4)]
+    found = dedup.earliest_rows(spark.createDataFrame(rows, SCHEMA))
+    assert sorted((r.name, r.score) for r in found.collect()) == [("t1_a", 2), ("t1_b", 4)]
+    assert "Pandas" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_archives_share_micro_batches_in_order_of_arrival(spark, tmp_path):
     # Made-up archives; two have one stem, and the first to arrive keeps its name.
     landing, base = tmp_path / "landing", time.time() - 3600

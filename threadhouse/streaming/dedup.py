@@ -1,72 +1,49 @@
 """Emit each comment once as dumps stream in.
 
-Streaming ``dropDuplicates`` keeps whichever row of a name it meets first in
-a micro-batch, which is not necessarily the earliest version. Here a state
-per name (a single flag, kept in the checkpoint's state store with no
-timeout) records that the name was emitted; the first micro-batch holding a
-name emits its earliest row: least dump file, then least ``retrieved_on``
-with NULL last. With dumps arriving in month order that is the first arrival,
-however the files are split into micro-batches.
+Streaming ``dropDuplicates`` remembers every name in the checkpoint's state store, with no
+timeout, but keeps whichever row of a name it meets first in a micro-batch. So each
+micro-batch is first reduced to the earliest row of every name: least dump file, then
+least ``retrieved_on`` with NULL last. A second stream over these rows drops the names
+that were emitted before. With dumps arriving in month order that gives the first
+arrival, however the files are split into micro-batches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from . import common
-from ..workers import ship_by_value
 
-_STATE = StructType([StructField("emitted", BooleanType(), False)])
 
+def earliest_rows(rows: DataFrame) -> DataFrame:
+    """One row per ``name``: earliest dump, then earliest retrieval (NULL last).
 
-def _earliest(rows: pd.DataFrame) -> pd.DataFrame:
-    # Earliest dump, then earliest retrieval (NULL last); remaining columns only
-    # break ties between differing copies so that the choice is repeatable.
-    rest = [c for c in rows.columns if c not in ("dump_file", "retrieved_on")]
-    order = rows.assign(__missing=rows["retrieved_on"].isna()).sort_values(
-        ["dump_file", "__missing", "retrieved_on", *rest], kind="stable", na_position="last"
-    )
-    return order.drop(columns=["__missing"]).head(1)
+    The remaining columns only break ties between differing copies so that the choice is repeatable.
+    """
+    order = ["dump_file", "retrieved_on", *[c for c in rows.columns if c not in ("dump_file", "retrieved_on")]]
+    place = F.row_number().over(Window.partitionBy("name").orderBy(*[F.col(c).asc_nulls_last() for c in order]))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
-def _first_arrival(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    # A name may arrive with very many copies: fold chunk by chunk, keeping
-    # only the best row so far, so memory stays within one Arrow batch.
-    best = None
-    for chunk in frames:
-        best = _earliest(chunk if best is None else pd.concat([best, chunk], ignore_index=True))
-    if best is None:
-        return
-    state.update((True,))
-    yield best
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """One row per ``name``, emitted in the micro-batch where the name first appears."""
-    schema = stream.schema
-    return stream.groupBy("name").applyInPandasWithState(
-        _first_arrival, schema, _STATE, "append", GroupStateTimeout.NoTimeout
-    )
+def run_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    """Process the arrived files and return every comment emitted so far.
 
+    The earliest rows of each micro-batch stay under ``<out>/_arrived``.
+    """
+    schema, arrived = stream.schema, f"{out.rstrip('/')}/_arrived"
 
-def run_dedup(spark: SparkSession, stream: DataFrame, out: str, checkpoint: str) -> DataFrame:
-    """Process the arrived files and return every comment emitted so far."""
-    schema = stream.schema
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        common.write_batch(batch, out, batch_id)
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        common.write_batch(batch, out, batch_id)
+        # A folder of its own for every attempt: the second stream may still need files of one that
+        # failed, and finds the same rows in both.
+        earliest_rows(batch).write.parquet(f"{common.batch_path(arrived, batch_id)}/{uuid.uuid4().hex}")
+        names = common.file_stream(spark, arrived, schema).dropDuplicates(["name"])
+        common.run_to_end(names, f"{checkpoint}/names", emit)
 
-    common.run_to_end(first_arrivals(stream), checkpoint, handler, output_mode="append")
+    common.run_to_end(stream, f"{checkpoint}/arrivals", handler)
     return common.read_batches(spark, out, schema).drop(common.BATCH_COLUMN)
-
-
-ship_by_value(__name__)
