@@ -108,3 +108,17 @@ def test_components_on_a_long_chain(spark):
     got = {r.v: r.label for r in threads.connected_components(vertices, e).collect()}
     assert all(got[n] == "v01" for n in names)
     assert got["x1"] == got["x2"] == "x1" and got["z"] == "z"
+
+
+def test_rounds_of_the_ranking_do_not_shuffle_the_edges(spark, monkeypatch):
+    plans = []
+
+    def watched(ranks, norm, *rest):
+        plans.append(norm.groupBy("src").count()._jdf.queryExecution().executedPlan().toString())
+        return ranks
+
+    monkeypatch.setattr(threads, "_settled_ranks", watched)
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",)], "v string")
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("c", "a", 2.0)], "src string, dst string, w double")
+    assert sorted(r.v for r in threads.pagerank(vertices, edges).collect()) == ["a", "b", "c"]
+    assert "Exchange" not in plans[0].split("InMemoryRelation")[0]

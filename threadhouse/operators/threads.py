@@ -193,20 +193,36 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
     rank(v) = (1-d)/N + d * (sum over u->v of rank(u) * w(u,v) / out(u)
                              + rank mass of vertices without out-edges / N).
     The loop runs until the L1 change between checks is below ``tol``; ranks that
-    haven't settled after ``max_iter`` rounds are an error.
+    haven't settled after ``max_iter`` rounds are an error. Edges are kept by source
+    and with numbers for names, so a round shuffles only what flows along them.
     """
     spark = vertices.sparkSession
     ensure_checkpoint_dir(spark)
-    n = vertices.count()
+    ids = vertices.select("v", F.monotonically_increasing_id().alias("id")).checkpoint(eager=True)
+    n = ids.count()
     if n == 0:
         return vertices.select("v", F.lit(0.0).alias("rank"))
+    source, target = (ids.select(F.col("v").alias(c), F.col("id").alias(f"{c}_id")) for c in ("src", "dst"))
+    edges = edges.join(source, on="src").select(F.col("src_id").alias("src"), "dst", "w")
     out_w = edges.groupBy("src").agg(F.sum("w").alias("out"))
-    norm = edges.join(out_w, on="src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))
-    norm = norm.checkpoint(eager=True)
-    has_out = out_w.select(F.col("src").alias("v"), F.lit(True).alias("has_out"))
-    ranks = vertices.select("v").join(has_out, on="v", how="left").select(
-        "v", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
+    norm = edges.join(out_w, on="src").join(target, on="dst").select(
+        "src", F.col("dst_id").alias("dst"), (F.col("w") / F.col("out")).alias("p")).checkpoint(eager=True)
+    norm = norm.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "src").persist()
+    norm.count()  # Only a filled cache tells the planner how it is partitioned.
+    has_out = out_w.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    ranks = ids.join(has_out, on="id", how="left").select(
+        F.col("id").alias("v"), F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / n).alias("rank")
     ).checkpoint(eager=True)
+    try:
+        ranks = _settled_ranks(ranks, norm, n, damping, tol, max_iter, check_every)
+    finally:
+        norm.unpersist()
+    return ids.join(ranks.select(F.col("v").alias("id"), "rank"), on="id").select("v", "rank")
+
+
+def _settled_ranks(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float,
+                   max_iter: int, check_every: int) -> DataFrame:
+    """Repeat the rounds of ``pagerank`` until the ranks settle."""
     it = 0
     while it < max_iter:
         prev = ranks
@@ -223,5 +239,5 @@ def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85,
         delta = ranks.join(prev.select("v", F.col("rank").alias("old")), on="v").agg(
             F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         if delta is not None and delta < tol:
-            return ranks.select("v", "rank")
+            return ranks
     raise RuntimeError(f"ranks still change by {delta} after {it} rounds")
