@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadhouse.llm.columns import read_documents
+from threadhouse.llm.columns import read_documents, saved
 from threadhouse.llm.components import connected_components
 from threadhouse.session import ensure_checkpoint_dir
 from threadhouse.workers import ship_by_value
@@ -204,19 +204,20 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    placed = place_documents(texts, count_cells(texts.select("text"), width), width, percent).checkpoint()
+    # Large steps are saved as tables, which take less space than checkpoints.
+    placed = saved(place_documents(texts, count_cells(texts.select("text"), width), width, percent), "placed")
     nodes = placed.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("regions").alias("regions"))
     members = nodes.select("node", "n", F.posexplode("regions").alias("at", "region"))
     common = members.groupBy("region").count().where("count > 1").select("region")
-    met = members.join(common, "region").checkpoint()
+    met = saved(members.join(common, "region"), "met")
     # Regions of a single document can't be common to two, so only the others are kept.
-    candidates = met.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("region").alias("regions")).checkpoint()
+    candidates = saved(met.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("region").alias("regions")), "candidates")
     typical = candidates.select("node", (F.size("regions") / F.col("n")).alias("share"))
     pivots = met.join(typical, "node").groupBy("region").agg(F.max(F.struct("share", "node", "n", "at")).alias("p"))
-    shared = met.join(pivots, "region").select(
+    shared = saved(met.join(pivots, "region").select(
         "region", "node", "n", "at", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"),
-        F.col("p.at").alias("pivot_at")).checkpoint()
+        F.col("p.at").alias("pivot_at")), "shared")
 
     is_link = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
     to_pivot = shared.where((F.col("node") != F.col("pivot")) & can_link(
