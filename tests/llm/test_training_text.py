@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from tokenizers import Tokenizer
 
 from threadhouse.llm import encoding, languages, licenses, line_templates, mixing, near_text, near_vectors
 from threadhouse.llm import quality_rules, secret_scan, sharding
+from threadhouse.session import shared_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string"
 WORDS = [f"w{i * 7919 % 1000}" for i in range(400)]
@@ -213,3 +216,26 @@ def test_line_tables_are_shuffled_however_small_their_files_look(spark):
     docs = spark.createDataFrame([(i, f"own {i}\nshared line of text") for i in range(20)], "doc_id long, text string")
     for frame in (templates, line_templates.fitting(kinds, templates, 0.7), line_templates.drop_boilerplate(docs)):
         assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_small_tables_make_few_files(spark):
+    """Near copies made up for the test; every step is shuffled to 40 partitions."""
+    settings = {"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    texts = [" ".join([*WORDS[:100], *(f"new{i}" for _ in range(i % 3))]) for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def files():
+        return set(Path(shared_root(spark).removeprefix("file:")).rglob("part-*"))
+
+    known = files()
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = near_text.link_documents(docs).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert {r.component_id for r in found} == {0}
+    folders = Counter(file.parent for file in files() - known)
+    assert len(folders) > 5 and max(folders.values()) <= spark.sparkContext.defaultParallelism

@@ -10,16 +10,32 @@ from pyspark.sql import functions as F
 from threadhouse.session import new_run_dir
 
 WHITE_SPACE = r"[ \t\n\x0B\f\r]+"
+#: Short rows, such as links or lines, that make up a partition of their own.
+PART_ROWS = 50_000
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
-def saved(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` written as a table and read again: cuts its plan as a checkpoint does, in less space."""
+def in_few_parts(frame: DataFrame, rows: int | None, each: int = PART_ROWS) -> DataFrame:
+    """``frame`` in no more partitions than about ``rows`` rows need, ``each`` in one; as it is if None.
+
+    Every partition that is written becomes a file. Without Hadoop's native library a process is
+    started for each file on a local disk to set its rights, which costs more than a few rows do.
+    """
+    if rows is None:
+        return frame
+    return frame.coalesce(max(frame.sparkSession.sparkContext.defaultParallelism, -(-rows // each)))
+
+
+def saved(frame: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+    """``frame`` written as a table and read again: cuts its plan as a checkpoint does, in less space.
+
+    ``rows``, where about known, keeps a small table in few files.
+    """
     folder = new_run_dir(frame.sparkSession, name)
-    frame.write.parquet(folder)
+    in_few_parts(frame, rows).write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -167,15 +167,16 @@ def boilerplate_lines(docs: DataFrame, depth: int, min_documents: int, min_match
     """Lines to drop, as ``doc, at``: those fitting a template of enough unrelated documents."""
     # Saved without their text, which only lines in a shared leaf need again.
     lines = saved(template_lines(docs, depth, min_match), "lines")
+    rows = lines.count()
     shared = in_enough(lines, "leaf", "doc_hash", min_documents).withColumn("shared", F.lit(True))
-    placed = saved(lines.join(merged(shared), "leaf", "left"), "placed")
+    placed = saved(lines.join(merged(shared), "leaf", "left"), "placed", rows)
     others = placed.where("shared is null and last is not null").drop("leaf", "shared").withColumnRenamed("last", "leaf")
     others = others.join(merged(in_enough(others, "leaf", "doc_hash", min_documents)), "leaf")
     likely = with_words(placed.where("shared").drop("last", "shared").unionByName(others), docs)
-    likely = saved(likely.withColumn("kind", F.xxhash64("leaf", "words")), "likely")
-    kinds = saved(likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")), "kinds")
+    likely = saved(likely.withColumn("kind", F.xxhash64("leaf", "words")), "likely", rows)
+    kinds = saved(likely.groupBy("leaf", "kind").agg(F.first("words").alias("words"), F.count("*").alias("n")), "kinds", rows)
     fits = fitting(kinds, leaf_templates(kinds, min_documents, min_match), min_match)
-    held = saved(likely.drop("leaf", "words").join(merged(fits), "kind"), "held")
+    held = saved(likely.drop("leaf", "words").join(merged(fits), "kind"), "held", rows)
     return unrelated(held, min_documents).select("doc", "at").distinct()
 
 

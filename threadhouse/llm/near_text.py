@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadhouse.llm.columns import read_documents, saved
+from threadhouse.llm.columns import in_few_parts, read_documents, saved
 from threadhouse.llm.components import connected_components
 from threadhouse.session import ensure_checkpoint_dir
 from threadhouse.workers import ship_by_value
@@ -168,8 +168,7 @@ def possibly_among(texts: DataFrame, ids: DataFrame, others: bool = False) -> Da
 
 
 def measure_pairs(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Add the number of common n-grams to pairs ``a, b``, from the whole texts of both."""
-    pairs = pairs.checkpoint()
+    """Add the number of common n-grams to saved pairs ``a, b``, from the whole texts of both."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     ids = nodes.join(involved, "node").select("doc_id").distinct()
     sets = shingle_sets(possibly_among(texts, ids).join(ids, "doc_id", "left_semi").select("text"), width)
@@ -206,26 +205,30 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     # Large steps are saved as tables, which take less space than checkpoints.
     placed = saved(place_documents(texts, count_cells(texts.select("text"), width), width, percent), "placed")
+    # About as many regions as all documents have, from sizes alone.
+    places = int(placed.agg(F.sum((100 - percent) * F.col("n") / 100 + 1)).first()[0] or 0)
     nodes = placed.where("n > 0").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("regions").alias("regions"))
     members = nodes.select("node", "n", F.posexplode("regions").alias("at", "region"))
     common = members.groupBy("region").count().where("count > 1").select("region")
-    met = saved(members.join(common, "region"), "met")
+    met = saved(members.join(common, "region"), "met", places)
     # Regions of a single document can't be common to two, so only the others are kept.
-    candidates = saved(met.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("region").alias("regions")), "candidates")
+    candidates = saved(met.groupBy("node").agg(F.first("n").alias("n"), F.collect_list("region").alias("regions")), "candidates", places)
     typical = candidates.select("node", (F.size("regions") / F.col("n")).alias("share"))
     pivots = met.join(typical, "node").groupBy("region").agg(F.max(F.struct("share", "node", "n", "at")).alias("p"))
     shared = saved(met.join(pivots, "region").select(
         "region", "node", "n", "at", F.col("p.node").alias("pivot"), F.col("p.n").alias("pivot_n"),
-        F.col("p.at").alias("pivot_at")), "shared")
+        F.col("p.at").alias("pivot_at")), "shared", places)
 
     is_link = 100 * F.col("common") >= percent * (F.col("both") - F.col("common"))
     to_pivot = shared.where((F.col("node") != F.col("pivot")) & can_link(
         F.col("n"), F.col("at"), F.col("pivot_n"), F.col("pivot_at"), percent))
     to_pivot = to_pivot.select(*ordered_pair(F.col("node"), F.col("pivot"))).distinct()
-    measured = measure_pairs(likely_pairs(to_pivot, candidates, percent), nodes, texts, width).checkpoint()
+    pairs = saved(likely_pairs(to_pivot, candidates, percent), "pairs", places)
+    compared = pairs.count()
+    measured = in_few_parts(measure_pairs(pairs, nodes, texts, width), compared).checkpoint()
     links = measured.where(is_link).select("a", "b")
-    groups = connected_components(links)
+    groups = connected_components(links, compared)
 
     # Regions that still hold several components: compare what is apart from the pivot's
     # component with all others, inside the window that distances to the pivot leave.
@@ -235,10 +238,10 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
         F.min("component").alias("low"), F.max("component").alias("high"),
         F.max(F.when(F.col("node") == F.col("pivot"), F.col("component"))).alias("home")).where("low != high")
     pair = ordered_pair(F.col("node"), F.col("pivot"))
-    open_ = grouped.join(mixed.select("region", "home"), "region").withColumns({"a": pair[0], "b": pair[1]}).join(
+    open_ = in_few_parts(grouped.join(mixed.select("region", "home"), "region").withColumns({"a": pair[0], "b": pair[1]}).join(
         distance, ["a", "b"], "left").select(
         "region", "node", "n", "at", "component", (F.col("component") == F.col("home")).alias("home"),
-        F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far")).checkpoint()
+        F.when(F.col("node") == F.col("pivot"), 0.0).otherwise(F.col("far")).alias("far")), places).checkpoint()
     x, y = open_.where("not home").alias("x"), open_.alias("y")
     reach = 1 - percent / 100 + 1e-9
     near = F.coalesce(F.abs(F.col("x.far") - F.col("y.far")) <= reach, F.lit(True))
@@ -247,9 +250,9 @@ def link_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
             F.col("x.n"), F.col("x.at"), F.col("y.n"), F.col("y.at"), percent)).select(
         *ordered_pair(F.col("x.node"), F.col("y.node"))).distinct()
     rest = rest.join(measured, ["a", "b"], "left_anti")
-    rest = measure_pairs(likely_pairs(rest, candidates, percent), nodes, texts, width)
-    links = links.unionByName(rest.where(is_link).select("a", "b"))
-    groups = connected_components(links)
+    pairs = saved(likely_pairs(rest, candidates, percent), "pairs")
+    links = links.unionByName(measure_pairs(pairs, nodes, texts, width).where(is_link).select("a", "b"))
+    groups = connected_components(links, compared + pairs.count())
 
     labelled = nodes.select("node", "doc_id").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = labelled.groupBy("component").agg(F.min("doc_id").alias("component_id"))
